@@ -147,13 +147,17 @@ def uv_running(events: DataFrame, size: int = HOUR, bits: int = 29, seed: int =
 
 
 def _trim_summary(counts: DataFrame, group: list[str], counters: int) -> DataFrame:
-    """Misra-Gries reduction: keep ``counters`` largest, minus the next largest count."""
+    """Misra-Gries reduction: keep the ``counters`` largest, each minus the next largest count.
+
+    Items whose estimate drops to zero are kept as candidates, so a window
+    with at least ``n`` items still reports ``n``.
+    """
     w = Window.partitionBy(*group).orderBy(F.desc("cnt"), F.asc("item_id"))
     top = counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= counters + 1)
     cut = F.coalesce(F.max(F.when(F.col("_rn") == counters + 1, F.col("cnt"))).over(
         Window.partitionBy(*group)), F.lit(0))
     return (top.withColumn("cnt", F.col("cnt") - cut)
-            .where((F.col("_rn") <= counters) & (F.col("cnt") > 0))
+            .where(F.col("_rn") <= counters)
             .drop("_rn"))
 
 
