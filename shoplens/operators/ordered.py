@@ -53,15 +53,17 @@ def _small(summary: DataFrame, blocks: Blocks) -> DataFrame:
     return F.broadcast(summary) if blocks.count <= BROADCAST_BLOCKS_LIMIT else summary
 
 
-def prior_max(df: DataFrame, order_col: str, value_col: str, out: str = "prior_max",
+def prior_max(df: DataFrame, order_cols: str | Sequence[str], value_col: str, out: str = "prior_max",
               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocks: Blocks | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value_col`` among rows with a smaller ``order_col``.
+    """Add ``out``: the largest ``value_col`` among rows earlier in ``order_cols`` order.
 
     NULL for the first row. This is the event-time watermark a row meets when
-    the table is replayed in arrival order.
+    the table is replayed in arrival order. The first order column must be an
+    integer; blocks are cut on it.
     """
-    blocks = blocks or plan_blocks(df, order_col, rows_per_block)
-    tagged = df.withColumn("_blk", blocks.of(order_col))
+    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    blocks = blocks or plan_blocks(df, order_cols[0], rows_per_block)
+    tagged = df.withColumn("_blk", blocks.of(order_cols[0]))
     per_block = tagged.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
     earlier = per_block.select(
         "_blk",
@@ -69,7 +71,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out: str = "prior_m
         .alias("_before"),
     )
     within = F.max(value_col).over(
-        Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
+        Window.partitionBy("_blk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1))
     scanned = tagged.withColumn("_within", within)
     return (scanned.join(_small(earlier, blocks), "_blk", "left")
             .withColumn(out, F.greatest(F.col("_within"), F.col("_before")))
