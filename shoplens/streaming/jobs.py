@@ -23,11 +23,12 @@ from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from shoplens.operators import caps, sequences, traffic
+from shoplens.operators import caps, matching, pages, sequences, traffic
+from shoplens.operators import payments as pay
 from shoplens.operators.marketing import without_uninstalls
 from shoplens.operators.ranking import ranked_counts
 from shoplens.operators.windows import first_window, floor_div, interval_counts, last_window
-from shoplens.sources import topic
+from shoplens.sources import lines, topic
 from shoplens.streaming.microbatch import StateTables, carried_clock, save_clock, with_arrival_watermark
 
 HOUR, FIVE_MIN = 3600, 300
@@ -56,12 +57,21 @@ class WindowCounts:
         self.keys, self.size, self.slide, self.margin = list(keys), size, slide, margin
         self.schema = _schema(*zip(self.keys, key_types, strict=True), ("e", LongType()), ("cnt", LongType()))
 
-    def step(self, batch_id: int, rows: DataFrame, clock: int | None) -> DataFrame:
-        """Add counts of ``rows`` (with ``t`` and ``m``); return the windows that closed."""
+    def _first_open(self):
+        """Index of the first window a row (``t``, ``m``) still counts in."""
         lo = first_window("t", self.slide)
         admit = floor_div(F.col("m") - F.lit(self.margin), self.slide) + 1
-        lo = F.when(F.col("m").isNull(), lo).otherwise(F.greatest(lo, admit))
-        new = interval_counts(rows, self.keys, lo, last_window("t", self.size, self.slide),
+        return F.when(F.col("m").isNull(), lo).otherwise(F.greatest(lo, admit))
+
+    def touched(self, rows: DataFrame) -> DataFrame:
+        """Distinct window indices ``e`` that ``rows`` count in (ranges deduplicated before expanding)."""
+        ranges = (rows.select(self._first_open().alias("lo"), last_window("t", self.size, self.slide).alias("hi"))
+                  .where(F.col("lo") <= F.col("hi")).distinct())
+        return ranges.select(F.explode(F.sequence("lo", "hi")).alias("e")).distinct()
+
+    def step(self, batch_id: int, rows: DataFrame, clock: int | None) -> DataFrame:
+        """Add counts of ``rows`` (with ``t`` and ``m``); return the windows that closed."""
+        new = interval_counts(rows, self.keys, self._first_open(), last_window("t", self.size, self.slide),
                               block_len=max(8 * self.size // self.slide, 64))
         prev = self.tables.previous(f"{self.name}_open", batch_id, self.schema)
         merged = (prev.unionByName(new).groupBy(*self.keys, "e")
@@ -399,3 +409,289 @@ def ingest_topic(records: DataFrame, table_path: str, quarantine_path: str, chec
           .option("checkpointLocation", checkpoint + "/quarantine").trigger(availableNow=True).start())
     return q1, q2
 
+
+class HotPages:
+    """Top pages per ten-minute window every five seconds, revised for a minute of lateness.
+
+    A window takes a row while ``end + delay + lateness > m``; every batch
+    emits the revised counts of the windows it touched (``updates``), rows
+    late for every window (``late``), and the final ranking of windows that
+    stopped accepting rows.
+    """
+
+    name = "hot_pages"
+    OUT = _schema(("window_end", TimestampType()), ("rank", IntegerType()), ("url", StringType()),
+                  ("cnt", LongType()))
+    UPDATES = _schema(("url", StringType()), ("window_end", TimestampType()), ("cnt", LongType()))
+    LATE = _schema(("seq", LongType()), ("ip", StringType()), ("user_id", StringType()), ("ts", TimestampType()),
+                   ("method", StringType()), ("url", StringType()))
+
+    def __init__(self, tables: StateTables, n: int = 3, size: int = 600, slide: int = 5, delay: int = 1,
+                 lateness: int = 60):
+        self.tables, self.n, self.size, self.slide = tables, n, size, slide
+        self.margin = delay + lateness
+        self.counts = WindowCounts(tables, self.name, ["url"], [StringType()], size, slide, margin=self.margin)
+
+    def _shape(self, counts: DataFrame) -> DataFrame:
+        return counts.select("url", F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"), "cnt")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = lines.parse_access_log(batch).persist()
+        self.tables.emit(f"{self.name}_quarantine", batch_id, lines.bad(parsed))
+        good = lines.good(parsed, lines.ACCESS_COLUMNS).withColumn("t", F.unix_seconds("ts"))
+        carried = carried_clock(self.tables, "clock", batch_id)
+        rows = with_arrival_watermark(good, "seq", "t", carried)
+        clock = save_clock(self.tables, "clock", batch_id, good, "t", carried)
+        kept = pages.page_requests(rows)
+        last_end = last_window("t", self.size, self.slide) * F.lit(self.slide)
+        late = kept.where(F.col("m").isNotNull() & (last_end + F.lit(self.margin) <= F.col("m")))
+        self.tables.emit(f"{self.name}_late", batch_id, late.select(*self.LATE.fieldNames()))
+        touched = self.counts.touched(kept)
+        closed = self.counts.step(batch_id, kept, clock)
+        merged = self.tables.previous(f"{self.name}_merged", batch_id + 1, self.counts.schema)
+        self.tables.emit(f"{self.name}_updates", batch_id, self._shape(merged.join(touched, "e", "left_semi")))
+        self.tables.emit(self.name, batch_id, ranked_counts(self._shape(closed), "url", self.n))
+        parsed.unpersist()
+
+    def result(self) -> DataFrame:
+        still_open = ranked_counts(self._shape(self.counts.open_windows()), "url", self.n)
+        return self.tables.output(self.name, self.OUT).drop("batch_id").unionByName(still_open)
+
+    def late_rows(self) -> DataFrame:
+        return self.tables.output(f"{self.name}_late", self.LATE).drop("batch_id")
+
+    def updates(self) -> DataFrame:
+        return self.tables.output(f"{self.name}_updates", self.UPDATES)
+
+
+class LoginFailPattern:
+    """Two adjacent fails of a user in event-time order under ``within`` s, after dropping late rows.
+
+    A row with ``t <= m - delay`` is late. Kept rows wait in a buffer until
+    the clock is ``delay`` past them: no later row can then sort before them,
+    so a pair ending in such a row is final. Each user's last final row stays
+    as the predecessor of the next.
+    """
+
+    name = "login_fail_pattern"
+    BUF = _schema(("user_id", LongType()), ("seq", LongType()), ("login_state", StringType()),
+                  ("epoch_s", LongType()), ("_old", BooleanType()))
+    OUT = _schema(("first_seq", LongType()), ("last_seq", LongType()), ("user_id", LongType()),
+                  ("first_fail_time", TimestampType()), ("last_fail_time", TimestampType()),
+                  ("warning_msg", StringType()))
+
+    def __init__(self, tables: StateTables, within: int = 5, delay: int = 3):
+        self.tables, self.within, self.delay = tables, within, delay
+
+    def _pairs(self, rows: DataFrame, final: F.Column) -> tuple[DataFrame, DataFrame]:
+        """Matches ending in a final, not yet reported row; and the rows tagged ``_final``."""
+        tagged = rows.withColumn("_final", final).persist()
+        matches = sequences.login_fail_runs(tagged, 2, self.within)
+        fresh = tagged.where(F.col("_final") & ~F.col("_old")).select(F.col("seq").alias("last_seq"))
+        return matches.join(fresh, "last_seq", "left_semi"), tagged
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        carried = carried_clock(self.tables, "clock", batch_id)
+        rows = with_arrival_watermark(batch, "seq", "t", carried)
+        clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
+        kept = (rows.where(F.col("m").isNull() | (F.col("t") > F.col("m") - F.lit(self.delay)))
+                .select("user_id", "seq", "login_state", "epoch_s", F.lit(False).alias("_old")))
+        buffered = self.tables.previous("buffer", batch_id, self.BUF)
+        pool = buffered.unionByName(kept)
+        final = (F.col("epoch_s") <= F.lit(clock - self.delay)) if clock is not None else F.lit(False)
+        final = final | F.col("_old")
+        matches, tagged = self._pairs(pool, final)
+        self.tables.emit(self.name, batch_id, matches)
+        last_final = (tagged.where(F.col("_final")).groupBy("user_id")
+                      .agg(F.max(F.struct("epoch_s", "seq", "login_state")).alias("r"))
+                      .select("user_id", "r.seq", "r.login_state", "r.epoch_s", F.lit(True).alias("_old")))
+        if clock is not None:
+            # Any later kept row has t > clock - delay, so a predecessor at or before
+            # clock - delay - within can no longer complete a match.
+            last_final = last_final.where(F.col("epoch_s") > F.lit(clock - self.delay - self.within))
+        waiting = tagged.where(~F.col("_final")).select(*self.BUF.fieldNames())
+        self.tables.save("buffer", batch_id, waiting.unionByName(last_final))
+        tagged.unpersist()
+        batch.unpersist()
+
+    def result(self) -> DataFrame:
+        """Emitted matches plus those the end of input makes final."""
+        rest, tagged = self._pairs(self.tables.latest("buffer", self.BUF), F.lit(True))
+        return self.tables.output(self.name, self.OUT).drop("batch_id").unionByName(rest)
+
+
+class TopItemsChangelog:
+    """The changing top-N item ranking as retractions and additions per micro-batch.
+
+    Counts follow the same on-time rule as ``HotItems`` (a window takes a
+    row while its end is after ``m``). After each batch the ranking of every
+    touched window is compared with the previous one: rows that left are
+    emitted with ``is_add = false``, rows that came in with ``is_add = true``.
+    Applying the changelog in batch order yields the current ranking.
+    """
+
+    name = "top_items"
+    RANKS = _schema(("window_end", TimestampType()), ("rank", IntegerType()), ("item_id", LongType()),
+                    ("cnt", LongType()))
+    OUT = _schema(("is_add", BooleanType()), ("window_end", TimestampType()), ("rank", IntegerType()),
+                  ("item_id", LongType()), ("cnt", LongType()))
+
+    def __init__(self, tables: StateTables, n: int = 5, size: int = HOUR, slide: int = FIVE_MIN):
+        self.tables, self.n, self.size, self.slide = tables, n, size, slide
+        self.counts = WindowCounts(tables, self.name, ["item_id"], [LongType()], size, slide)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        carried = carried_clock(self.tables, "clock", batch_id)
+        rows = with_arrival_watermark(batch, "seq", "t", carried)
+        clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
+        views = traffic.page_views(rows)
+        touched = self.counts.touched(views).persist()
+        self.counts.step(batch_id, views, clock)
+        merged = self.tables.previous(f"{self.name}_merged", batch_id + 1, self.counts.schema)
+        fresh_counts = merged.join(touched, "e", "left_semi").select(
+            "item_id", F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"), "cnt")
+        fresh = ranked_counts(fresh_counts, "item_id", self.n)
+        before = self.tables.previous("ranking", batch_id, self.RANKS)
+        touched_ends = touched.select(F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"))
+        old = before.join(touched_ends, "window_end", "left_semi")
+        changes = (old.exceptAll(fresh).withColumn("is_add", F.lit(False))
+                   .unionByName(fresh.exceptAll(old).withColumn("is_add", F.lit(True))))
+        self.tables.emit(self.name, batch_id, changes.select(*self.OUT.fieldNames()))
+        kept = before.join(touched_ends, "window_end", "left_anti").unionByName(fresh)
+        self.tables.save("ranking", batch_id, kept)
+        touched.unpersist()
+        batch.unpersist()
+
+    def changelog(self) -> DataFrame:
+        return self.tables.output(self.name, self.OUT)
+
+    def ranking(self) -> DataFrame:
+        return self.tables.latest("ranking", self.RANKS)
+
+
+class OrderOutcomes:
+    """Four-way order outcome, emitted once an order's deadline plus a grace period has passed.
+
+    Per order the earliest create ``c`` and pay ``p`` seen so far are kept.
+    When the clock passes ``first event + within + grace`` the outcome is
+    emitted (``payed successfully`` to the main output, the others to the
+    side output by ``result_state``) and the order leaves the state. Events
+    of an order already emitted go to ``late_events``. With a grace longer
+    than the input's lateness the outcomes equal the batch job's.
+    """
+
+    name = "order_outcomes"
+    STATE = _schema(("order_id", LongType()), ("c", LongType()), ("p", LongType()))
+    OUT = _schema(("order_id", LongType()), ("result_state", StringType()))
+
+    def __init__(self, tables: StateTables, within: int = 900, grace: int = HOUR):
+        self.tables, self.within, self.grace = tables, within, grace
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        carried = carried_clock(self.tables, "clock", batch_id)
+        clock = save_clock(self.tables, "clock", batch_id, batch, "epoch_s", carried)
+        done = self.tables.previous("done", batch_id, _schema(("order_id", LongType())))
+        self.tables.emit(f"{self.name}_late_events", batch_id, batch.join(done, "order_id", "left_semi"))
+        fresh = sequences.order_first_events(batch.join(done, "order_id", "left_anti"))
+        state = (self.tables.previous("open", batch_id, self.STATE).unionByName(fresh)
+                 .groupBy("order_id").agg(F.min("c").alias("c"), F.min("p").alias("p")))
+        ready = F.least("c", "p") + F.lit(self.within + self.grace) <= F.lit(clock) if clock is not None \
+            else F.lit(False)
+        saved = self.tables.save("merged", batch_id, state)
+        due = saved.where(ready)
+        self.tables.emit(self.name, batch_id,
+                         due.select("order_id", sequences.outcome_of(within=self.within).alias("result_state")))
+        self.tables.save("open", batch_id, saved.where(~ready))
+        self.tables.save("done", batch_id, done.unionByName(due.select("order_id")))
+        batch.unpersist()
+
+    def result(self) -> DataFrame:
+        rest = self.tables.latest("open", self.STATE)
+        flushed = rest.select("order_id", sequences.outcome_of(within=self.within).alias("result_state"))
+        return self.tables.output(self.name, self.OUT).drop("batch_id").unionByName(flushed)
+
+
+class PaymentReconciliation:
+    """Payments and receipts matched as they arrive, with bounded waits on both sides.
+
+    A pair matches on tx id with ``receipt - pay`` in ``[-before, +after]``
+    seconds; it is found when its later row arrives, as the earlier one is
+    still held. A payment is held until the clock passes ``pay + after +
+    grace``, a receipt until ``receipt + before + grace``; one that matched
+    nothing then goes to its unmatched output. No row is dropped as late, but
+    a row arriving after its partner left the state is reported unmatched.
+    """
+
+    name = "payments"
+    PAYS = _schema(("pay_seq", LongType()), ("order_id", LongType()), ("tx_id", StringType()),
+                   ("pay_t", LongType()), ("hit", BooleanType()))
+    RECS = _schema(("receipt_seq", LongType()), ("r_tx_id", StringType()), ("pay_channel", StringType()),
+                   ("receipt_t", LongType()), ("hit", BooleanType()))
+    OUT = _schema(("pay_seq", LongType()), ("receipt_seq", LongType()), ("tx_id", StringType()),
+                  ("order_id", LongType()), ("pay_ts", TimestampType()), ("receipt_ts", TimestampType()),
+                  ("pay_channel", StringType()), ("outcome", StringType()))
+
+    def __init__(self, tables: StateTables, before: int = 3, after: int = 5, grace: int = HOUR):
+        self.tables, self.before, self.after, self.grace = tables, before, after, grace
+
+    def process_both(self, orders: DataFrame, receipts: DataFrame, batch_id: int) -> None:
+        """One step over the new order events and receipts of a batch."""
+        new_p = pay.payments(orders).withColumn("hit", F.lit(False))
+        new_r = pay.receipt_rows(receipts).withColumn("hit", F.lit(False))
+        old_p = self.tables.previous("pays", batch_id, self.PAYS)
+        old_r = self.tables.previous("receipts", batch_id, self.RECS)
+        all_p, all_r = old_p.unionByName(new_p), old_r.unionByName(new_r)
+
+        def pairs(p: DataFrame, r: DataFrame) -> DataFrame:
+            return matching.band_join(p.drop("hit"), r.drop("hit"), ["tx_id"], ["r_tx_id"], "pay_t", "receipt_t",
+                                      -self.before, self.after)
+
+        found = (pairs(new_p, all_r).unionByName(pairs(old_p, new_r))).persist()
+        self.tables.emit(self.name, batch_id, pay._pairs(found).withColumn("outcome", F.lit(pay.MATCHED)))
+        hit_p = found.select("pay_seq").distinct().withColumn("_h", F.lit(True))
+        hit_r = found.select("receipt_seq").distinct().withColumn("_h", F.lit(True))
+        all_p = (all_p.join(hit_p, "pay_seq", "left")
+                 .withColumn("hit", F.col("hit") | F.coalesce("_h", F.lit(False))).drop("_h"))
+        all_r = (all_r.join(hit_r, "receipt_seq", "left")
+                 .withColumn("hit", F.col("hit") | F.coalesce("_h", F.lit(False))).drop("_h"))
+        carried = carried_clock(self.tables, "clock", batch_id)
+        times = new_p.select(F.col("pay_t").alias("t")).unionByName(new_r.select(F.col("receipt_t").alias("t")))
+        clock = save_clock(self.tables, "clock", batch_id, times, "t", carried)
+        p_due = (F.col("pay_t") + F.lit(self.after + self.grace) <= F.lit(clock)) if clock is not None \
+            else F.lit(False)
+        r_due = (F.col("receipt_t") + F.lit(self.before + self.grace) <= F.lit(clock)) if clock is not None \
+            else F.lit(False)
+        all_p = self.tables.save("pays_all", batch_id, all_p)
+        all_r = self.tables.save("receipts_all", batch_id, all_r)
+        self.tables.emit(f"{self.name}_unmatched_pays", batch_id,
+                         pay._unmatched_pays(all_p.where(p_due & ~F.col("hit")))
+                         .withColumn("outcome", F.lit(pay.UNMATCHED_PAY)))
+        self.tables.emit(f"{self.name}_unmatched_receipts", batch_id,
+                         pay._unmatched_receipts(all_r.where(r_due & ~F.col("hit")))
+                         .withColumn("outcome", F.lit(pay.UNMATCHED_RECEIPT)))
+        self.tables.save("pays", batch_id, all_p.where(~p_due))
+        self.tables.save("receipts", batch_id, all_r.where(~r_due))
+        found.unpersist()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """For one stream carrying both inputs, tagged by ``source`` (``orders`` / ``receipts``)."""
+        batch = batch.persist()
+        orders = batch.where(F.col("source") == "orders").select("seq", "order_id", "event_type", "tx_id",
+                                                                   "epoch_s")
+        receipts = batch.where(F.col("source") == "receipts").select("seq", F.col("tx_id"), "pay_channel",
+                                                                       "epoch_s")
+        self.process_both(orders, receipts, batch_id)
+        batch.unpersist()
+
+    def result(self) -> DataFrame:
+        out = self.tables.output(self.name, self.OUT)
+        for side in ("unmatched_pays", "unmatched_receipts"):
+            out = out.unionByName(self.tables.output(f"{self.name}_{side}", self.OUT))
+        rest_p = self.tables.latest("pays", self.PAYS).where(~F.col("hit"))
+        rest_r = self.tables.latest("receipts", self.RECS).where(~F.col("hit"))
+        return (out.drop("batch_id")
+                .unionByName(pay._unmatched_pays(rest_p).withColumn("outcome", F.lit(pay.UNMATCHED_PAY)))
+                .unionByName(pay._unmatched_receipts(rest_r).withColumn("outcome", F.lit(pay.UNMATCHED_RECEIPT))))
