@@ -182,11 +182,26 @@ SELECT window_end, rank::INTEGER AS rank, item_id, cnt FROM (
 """
 
 
-def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every bad input line or record with its origin and reason: ``source, seq, line, bad_reason``."""
+QUARANTINE_COLUMNS = ["source", "seq", "partition", "offset", "line", "bad_reason"]
+
+
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bad CSV line, access line and topic record with its origin and reason.
+
+    Output: ``source, seq, partition, offset, line, bad_reason``. Lines carry
+    their ``seq``; topic records carry ``partition`` and ``offset`` and the
+    topic name as ``source``. Each source is parsed by the same expressions
+    as its job, so a line is here exactly when that job leaves it out.
+    """
+    no_seq, no_offset = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
     parts = [lines.bad(parsed_lines(spark, tables_dir, lay)) for lay in lines.LAYOUTS.values()]
     parts.append(lines.bad(parsed_access_lines(spark, tables_dir)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("source", "seq", "line", F.col("bad_reason"))
+    out = [p.select("source", "seq", F.lit(None).cast("int").alias("partition"), no_offset.alias("offset"),
+                    "line", "bad_reason") for p in parts]
+    records = topic.bad_records(decoded_topic(spark, tables_dir))
+    out.append(records.select(F.col("topic").alias("source"), no_seq.alias("seq"), "partition", "offset",
+                              "line", "bad_reason"))
+    result = out[0]
+    for p in out[1:]:
+        result = result.unionByName(p)
+    return result.select(*QUARANTINE_COLUMNS)

@@ -93,3 +93,18 @@ LATE_PAGE_EVENTS_SQL = f"""
 SELECT seq, ip, user_id, ts, method, url FROM ({_REQUESTS_WITH_M_SQL})
 WHERE {_KEPT} AND m IS NOT NULL AND (t // 5 + 120) * 5 + 61 <= m
 """
+
+
+def hot_pages_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One printable text block per ten-minute window listing its top three pages."""
+    return pages.hot_pages_text_report(hot_pages_report(spark, tables_dir))
+
+
+HOT_PAGES_TEXT_REPORT_SQL = f"""
+SELECT window_end,
+  '====================' || chr(10) || 'window end: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || chr(10)
+  || string_agg('No ' || rank || ': url = ' || url || ' cnt = ' || cnt, chr(10) ORDER BY rank)
+  || chr(10) || '====================' AS report
+FROM ({HOT_PAGES_REPORT_SQL})
+GROUP BY window_end
+"""
