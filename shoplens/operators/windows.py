@@ -33,10 +33,14 @@ DAY = 86400
 
 
 def floor_div(value: str | Column, divisor: int) -> Column:
-    """Exact integer floor division of a BIGINT by a positive constant."""
+    """Exact integer floor division of a BIGINT by a positive constant.
+
+    ``v - pmod(v, d)`` is a multiple of ``d``, so the integral ``div`` (which
+    truncates) is exact and stays in 64-bit integers for any magnitude.
+    """
     v = col_(value)
     d = F.lit(divisor).cast("bigint")
-    return ((v - F.pmod(v, d)) / d).cast("bigint")
+    return F.call_function("div", v - F.pmod(v, d), d)
 
 
 def windows_per_row(size: int, slide: int) -> int:

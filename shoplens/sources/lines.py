@@ -104,17 +104,29 @@ def bad(parsed: DataFrame, columns: tuple[str, ...] = ("seq", "source", "line",
 #   ip user - dd/MM/yyyy:HH:mm:ss +0000 METHOD url [ignored...]
 ACCESS_FIELDS = {"ip": 0, "user_id": 1, "time": 3, "method": 5, "url": 6}
 ACCESS_MIN_FIELDS = 7
-ACCESS_TIME_PATTERN = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+ACCESS_TIME_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+# 1-based start and length of each field in a text that matches the pattern.
+ACCESS_TIME_PARTS = {"day": (1, 2), "month": (4, 2), "year": (7, 4),
+                     "hour": (12, 2), "minute": (15, 2), "second": (18, 2)}
 
 
 def parse_log_time(text: Column) -> Column:
-    """``dd/MM/yyyy:HH:mm:ss`` read as UTC; NULL unless it is a real calendar time."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ACCESS_TIME_PATTERN, i).cast("int")
+    """``dd/MM/yyyy:HH:mm:ss`` read as UTC; NULL unless it is a real calendar time.
 
-    ok = text.rlike(ACCESS_TIME_PATTERN) & (part(4) < 24) & (part(5) < 60) & (part(6) < 60)
-    return F.when(ok, F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5),
-                                           part(6), F.lit("UTC")))
+    The anchored pattern is matched once; after a match every field sits at a
+    fixed offset, so the parts are plain substrings rather than more regex
+    evaluations per row.
+    """
+    def part(name: str) -> Column:
+        pos, length = ACCESS_TIME_PARTS[name]
+        return F.substring(text, pos, length).try_cast("int")
+
+    ok = (text.rlike(ACCESS_TIME_PATTERN) & (part("hour") < 24) & (part("minute") < 60)
+          & (part("second") < 60))
+    return F.when(ok, F.try_make_timestamp(part("year"), part("month"), part("day"), part("hour"),
+                                           part("minute"), part("second"), F.lit("UTC")))
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:

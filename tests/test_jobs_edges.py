@@ -136,11 +136,19 @@ def test_access_log_parser_bad_lines(spark):
         "10.0.0.1 - - 02/03/2026:00:00:03 +0000 GET",          # short
         "10.0.0.1  - - 02/03/2026:00:00:03 +0000 GET /p/1",    # double space shifts the fields
         "",
+        "10.0.0.1 - - 29/02/2024:23:59:59 +0000 GET /p/2",     # leap day, last second
+        "10.0.0.1 - - 29/02/2023:12:00:00 +0000 GET /p/2",     # no leap day that year
+        "10.0.0.1 - - 02/03/2026:24:00:00 +0000 GET /p/1",     # hour 24
+        "10.0.0.1 - - 02/03/2026:00:60:00 +0000 GET /p/1",     # minute 60
+        "10.0.0.1 - - 02/03/2026:00:00:60 +0000 GET /p/1",     # second 60
+        "10.0.0.1 - - ٠٢/03/2026:00:00:03 +0000 GET /p/1",  # non-ASCII digits
+        "10.0.0.1 - - 2/03/2026:00:00:03 +0000 GET /p/1",      # one-digit day
     ]
     df = spark.createDataFrame(list(enumerate(samples)), "seq long, line string")
     parsed = {r.seq: r for r in lines.parse_access_log(df).collect()}
-    assert [s for s, r in sorted(parsed.items()) if r.bad_reason is None] == [0, 1]
+    assert [s for s, r in sorted(parsed.items()) if r.bad_reason is None] == [0, 1, 7]
     assert parsed[0].ts.isoformat() == "2026-03-02T00:00:03"
+    assert parsed[7].ts.isoformat() == "2024-02-29T23:59:59"
 
 
 def test_csv_parser_strict_integers(spark):

@@ -27,6 +27,13 @@ def test_interval_counts_match_brute_force(spark):
     assert got == want
 
 
+def test_floor_div_is_exact_for_large_and_negative_values(spark):
+    values = [0, 1, 4, 5, -1, -5, -6, 2**53 + 1, 2**62 + 3, -(2**62) - 7, 177240960004794200]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = {r.v: r.q for r in df.select("v", windows.floor_div("v", 5).alias("q")).collect()}
+    assert got == {v: v // 5 for v in values}
+
+
 def test_sliding_counts_window_edges(spark):
     # Times exactly at a window start and end, and a gap longer than the window.
     rows = [(0,), (299,), (300,), (3599,), (3600,), (20000,)]
