@@ -40,7 +40,13 @@ class Blocks:
 
 
 def plan_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocks:
-    """Choose block edges from the column's range and the row count (one small job)."""
+    """Choose block edges from the column's range and the row count (one small job).
+
+    Any block edges give exact results; they only set how the work is split.
+    A job that scans rows derived from a table (parsed, filtered, aggregated)
+    can therefore plan its blocks on the table's own order column, which reads
+    that one column instead of computing the derived rows twice.
+    """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     if n == 0 or lo is None:
         return Blocks(0, 1, 1)
@@ -123,14 +129,16 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 
 def running_index(df: DataFrame, keys: Sequence[str], order_col: str, out: str = "idx",
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocks: Blocks | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... per key in ``order_col`` order (unique within a key).
 
     Equivalent to ``row_number()`` over the key, but each ``(key, block)`` is
     numbered separately and offset by the rows of the key's earlier blocks.
+    ``blocks`` may be planned on a cheaper source of the same order column
+    (see ``plan_blocks``).
     """
     keys = list(keys)
-    blocks = plan_blocks(df, order_col, rows_per_block)
+    blocks = blocks or plan_blocks(df, order_col, rows_per_block)
     rows = df.withColumn("_blk", blocks.of(order_col))
     sizes = rows.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(

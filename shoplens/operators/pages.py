@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ends_with_any
-from shoplens.operators.ordered import DEFAULT_ROWS_PER_BLOCK, prior_max
+from shoplens.operators.ordered import DEFAULT_ROWS_PER_BLOCK, Blocks, prior_max
 from shoplens.operators.ranking import ranked_counts, text_report
 from shoplens.operators.windows import MINUTE, floor_div, last_window, sliding_counts
 
@@ -36,9 +36,15 @@ def with_event_seconds(requests: DataFrame) -> DataFrame:
     return requests.withColumn("t", F.unix_seconds("ts"))
 
 
-def with_watermark_seen(requests: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add ``t`` (epoch seconds) and ``m``: the largest ``t`` among earlier arrivals."""
-    return prior_max(with_event_seconds(requests), "seq", "t", out="m", rows_per_block=rows_per_block)
+def with_watermark_seen(requests: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                        blocks: Blocks | None = None) -> DataFrame:
+    """Add ``t`` (epoch seconds) and ``m``: the largest ``t`` among earlier arrivals.
+
+    ``blocks`` cut ``seq`` for the scan; plan them on the raw lines' ``seq``
+    to avoid parsing every line once more just to find its range.
+    """
+    return prior_max(with_event_seconds(requests), "seq", "t", out="m", rows_per_block=rows_per_block,
+                     blocks=blocks)
 
 
 def page_view_counts(requests: DataFrame, size: int = PAGE_SIZE, slide: int = PAGE_SLIDE) -> DataFrame:
@@ -53,13 +59,14 @@ def _first_open_window(slide: int, delay: int, lateness: int):
 
 def counts_with_lateness(requests: DataFrame, size: int = PAGE_SIZE, slide: int = PAGE_SLIDE,
                          delay: int = WATERMARK_DELAY, lateness: int = ALLOWED_LATENESS,
-                         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                         blocks: Blocks | None = None) -> DataFrame:
     """Final per-url counts when each row only reaches windows still open for it.
 
     ``m`` is taken over all good requests before the method and url filters,
     as a stream's watermark would be.
     """
-    seen = with_watermark_seen(requests, rows_per_block)
+    seen = with_watermark_seen(requests, rows_per_block, blocks)
     kept = page_requests(seen)
     admit = F.when(F.col("m").isNotNull(), _first_open_window(slide, delay, lateness))
     return sliding_counts(kept, ["url"], "t", size, slide, admit_from=admit)
@@ -67,9 +74,9 @@ def counts_with_lateness(requests: DataFrame, size: int = PAGE_SIZE, slide: int
 
 def hot_pages(requests: DataFrame, n: int = 3, size: int = PAGE_SIZE, slide: int = PAGE_SLIDE,
               delay: int = WATERMARK_DELAY, lateness: int = ALLOWED_LATENESS,
-              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocks: Blocks | None = None) -> DataFrame:
     """Top ``n`` urls per window by their late-tolerant count: ``window_end, rank, url, cnt``."""
-    counts = counts_with_lateness(requests, size, slide, delay, lateness, rows_per_block)
+    counts = counts_with_lateness(requests, size, slide, delay, lateness, rows_per_block, blocks)
     return ranked_counts(counts, "url", n)
 
 
@@ -79,9 +86,9 @@ def hot_pages_text_report(ranked: DataFrame) -> DataFrame:
 
 def late_requests(requests: DataFrame, size: int = PAGE_SIZE, slide: int = PAGE_SLIDE,
                   delay: int = WATERMARK_DELAY, lateness: int = ALLOWED_LATENESS,
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocks: Blocks | None = None) -> DataFrame:
     """Kept requests that every one of their windows had already closed for."""
-    seen = with_watermark_seen(requests, rows_per_block)
+    seen = with_watermark_seen(requests, rows_per_block, blocks)
     last_end = last_window("t", size, slide) * F.lit(slide)
     late = page_requests(seen).where(F.col("m").isNotNull()
                                      & (last_end + F.lit(delay + lateness) <= F.col("m")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import user_hash_offset
-from shoplens.operators.ordered import running_index
+from shoplens.operators.ordered import Blocks, running_index
 from shoplens.operators.ranking import ranked_counts, text_report
 from shoplens.operators.windows import (
     DAY, HOUR, MINUTE, floor_div, sliding_counts, tumbling_counts, tumbling_end, windows_per_row,
@@ -134,15 +134,19 @@ def uv_bitmap(events: DataFrame, size: int = HOUR, bits: int = 29, seed: int = 6
 
 
 def uv_running(events: DataFrame, size: int = HOUR, bits: int = 29, seed: int = 61,
-               t: str = "epoch_s", rows_per_block: int = 1_000_000) -> DataFrame:
+               t: str = "epoch_s", rows_per_block: int = 1_000_000,
+               blocks: Blocks | None = None) -> DataFrame:
     """The running visitor count of each window, one row per newly set offset.
 
     A page view emits when its offset is first set in the window, in arrival
     order: ``window_end, cnt, seq`` with ``cnt`` = 1, 2, ... per window.
+    ``blocks`` cut ``seq``; planned on the events' own ``seq`` they spare a
+    second run of the first-offset aggregation.
     """
     offs = visitor_offsets(events, bits, seed).withColumn("window_end", tumbling_end(t, size))
     firsts = offs.groupBy("window_end", "offset").agg(F.min("seq").alias("seq"))
-    numbered = running_index(firsts, ["window_end"], "seq", out="cnt", rows_per_block=rows_per_block)
+    numbered = running_index(firsts, ["window_end"], "seq", out="cnt", rows_per_block=rows_per_block,
+                             blocks=blocks)
     return numbered.select("window_end", "cnt", "seq")
 
 

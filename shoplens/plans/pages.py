@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import pages
+from shoplens.operators import ordered, pages
 from shoplens.plans.common import sql_ts, table
 from shoplens.sources import lines
 
@@ -18,6 +18,11 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.good(parsed_access_lines(spark, tables_dir), lines.ACCESS_COLUMNS)
 
 
+def arrival_blocks(spark: SparkSession, tables_dir: str) -> ordered.Blocks:
+    """Blocks of ``seq`` planned on the raw lines: one narrow column, no parsing."""
+    return ordered.plan_blocks(table(spark, tables_dir, "access_lines"), "seq")
+
+
 def parse_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw web-server log lines parsed into typed request rows (good lines only)."""
     return requests(spark, tables_dir)
@@ -65,7 +70,7 @@ GROUP BY ALL
 
 def page_counts_with_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-page ten-minute counts accepting each row only in windows still open for it."""
-    return pages.counts_with_lateness(requests(spark, tables_dir))
+    return pages.counts_with_lateness(requests(spark, tables_dir), blocks=arrival_blocks(spark, tables_dir))
 
 
 PAGE_COUNTS_WITH_LATENESS_SQL = _COUNTS_WITH_LATENESS_SQL
@@ -73,7 +78,7 @@ PAGE_COUNTS_WITH_LATENESS_SQL = _COUNTS_WITH_LATENESS_SQL
 
 def hot_pages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three requested pages of the last ten minutes, every five seconds, up to a minute late."""
-    return pages.hot_pages(requests(spark, tables_dir))
+    return pages.hot_pages(requests(spark, tables_dir), blocks=arrival_blocks(spark, tables_dir))
 
 
 HOT_PAGES_REPORT_SQL = f"""
@@ -86,7 +91,7 @@ SELECT window_end, rank::INTEGER AS rank, url, cnt FROM (
 
 def late_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that arrived too late for every ten-minute window they belong to."""
-    return pages.late_requests(requests(spark, tables_dir))
+    return pages.late_requests(requests(spark, tables_dir), blocks=arrival_blocks(spark, tables_dir))
 
 
 LATE_PAGE_EVENTS_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import traffic
+from shoplens.operators import ordered, traffic
 from shoplens.plans.common import sql_ts, table
 
 
@@ -153,7 +153,8 @@ FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL
 
 def uv_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running visitor count per hour, one row each time a page view sets a new offset."""
-    return traffic.uv_running(behavior(spark, tables_dir))
+    events = behavior(spark, tables_dir)
+    return traffic.uv_running(events, blocks=ordered.plan_blocks(events, "seq"))
 
 
 UV_RUNNING_COUNTS_SQL = f"""
