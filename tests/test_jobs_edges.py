@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import marketing, pages, sequences, traffic
+from shoplens.operators import marketing, ordered, pages, sequences, traffic
 from shoplens.operators import payments as pay
 from shoplens.sources import lines
 
@@ -218,3 +218,25 @@ def test_approximate_top_items_within_bounds(spark, data_root):
             assert exact[item] >= c5 - 2 * eps
         reported = {item for _, item, _ in rows}
         assert all(i in reported for i, c in exact.items() if c > c5 + 2 * eps)
+
+
+def test_page_lateness_with_many_blocks_planned_on_raw_lines(spark, sf001):
+    raw = spark.read.parquet(os.path.join(sf001, "access_lines.parquet"))
+    requests = lines.good(lines.parse_access_log(raw), lines.ACCESS_COLUMNS)
+    fine = ordered.plan_blocks(raw, "seq", rows_per_block=37)
+    assert fine.count > 10
+    one = sorted(tuple(r) for r in pages.counts_with_lateness(requests, rows_per_block=10**9).collect())
+    many = sorted(tuple(r) for r in pages.counts_with_lateness(requests, blocks=fine).collect())
+    assert many == one
+    late_one = sorted(r.seq for r in pages.late_requests(requests, rows_per_block=10**9).collect())
+    late_many = sorted(r.seq for r in pages.late_requests(requests, blocks=fine).collect())
+    assert late_many == late_one
+
+
+def test_uv_running_with_many_blocks_planned_on_raw_events(spark, sf001):
+    events = spark.read.parquet(os.path.join(sf001, "user_behavior.parquet"))
+    fine = ordered.plan_blocks(events, "seq", rows_per_block=53)
+    assert fine.count > 10
+    one = sorted(tuple(r) for r in traffic.uv_running(events, rows_per_block=10**9).collect())
+    many = sorted(tuple(r) for r in traffic.uv_running(events, blocks=fine).collect())
+    assert many == one
