@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints, keyed result tables and lineage cuts live below it,
-    so that they survive the loss of any executor. It raises when the setting
-    is absent: a machine-local fallback would not survive on a cluster.
+    so that they survive the loss of any executor. Without the setting, a local
+    session gets a new folder on this machine, which all its threads share; a
+    cluster session raises, since its executors could not read such a folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.match(r"local(\[[^,\]]*(,\s*\d+)?\])?$", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="shoplens-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
                            "to a folder every executor can reach")
