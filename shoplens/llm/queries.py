@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import packing, tokenfile
+from shoplens.llm import decontamination, packing, tokenfile
 from shoplens.llm.staging import Staging
 from shoplens.llm.tokens import tokenizer_path
 from shoplens.sources.tables import load
@@ -29,3 +29,12 @@ def packed_documents(spark: SparkSession, tables_dir: str, capacity: int = 2048)
     kept = Staging(spark, "packing").keep(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packing.pack(kept, capacity, groups=-(-kept.count() // packing.GROUP_PIECES) or 1)
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the passages of benchmark items in all documents."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.remove_items(docs, load(spark, tables_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
