@@ -6,10 +6,10 @@ one small row per document (or piece) that says what the operator did to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, packing, substrings, tokenfile
+from shoplens.llm import decontamination, language, packing, quality, substrings, tokenfile
 from shoplens.llm.staging import Staging
 from shoplens.llm.tokens import tokenizer_path
 from shoplens.sources.tables import load
@@ -46,3 +46,31 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return substrings.remove_repeats(docs, size=50).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents that no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of all documents, learned from those that aren't held out."""
+    docs = load(spark, tables_dir, "documents")
+    model = language.fit(docs.where(~_held_out()))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame, examples: int = 4000) -> quality.QualityModel:
+    """Learn ``labels.quality`` from at most ``examples`` labelled documents that aren't held out."""
+    chosen = labels.where(~_held_out() & F.col("quality").isNotNull()).select(
+        "doc_id", F.col("quality").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    return quality.fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score the quality of all documents."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality_model(docs, load(spark, tables_dir, "labels"))
+    return quality.score(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -35,6 +35,8 @@ def byte_table(keep: bytes | range | list[int]) -> np.ndarray:
 NON_SPACE = ~byte_table([0x20, *range(0x09, 0x0E)])
 #: Digits, lower-case a-z and every byte of a non-ASCII character.
 ALPHANUMERIC = byte_table([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
+#: Words and runs of punctuation apart from each other.
+WORDS_AND_SYMBOLS = np.where(ALPHANUMERIC, 1, 2 * NON_SPACE).astype(np.uint8)
 
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
@@ -93,18 +95,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cut_words(texts: pa.Array, word_bytes: np.ndarray = NON_SPACE, lower: bool = True) -> Words:
+    """Words are runs of bytes of one kind; ``word_bytes`` has the kind of each byte, 0
+    (or False) for what separates words."""
     data, offsets = text_bytes(texts)
     chars = (_LOWER if lower else _SAME)[data]
     n = len(chars)
-    inside = np.zeros(n + 1, dtype=bool)
-    inside[:n] = word_bytes[chars]
-    edge = np.zeros(n + 1, dtype=bool)
-    edge[offsets] = True
-    begin = inside.copy()
-    begin[1:] &= ~inside[:-1] | edge[1:]
-    end = np.zeros(n + 1, dtype=bool)  # positions just behind a word
-    end[1:] = inside[:-1] & (~inside[1:] | edge[1:])
-    begins, ends = np.flatnonzero(begin), np.flatnonzero(end)
+    kind = np.zeros(n + 2, dtype=np.uint8)  # of the byte before each position
+    kind[1:-1] = word_bytes[chars]
+    change = kind[1:] != kind[:-1]
+    change[offsets] = True
+    begins, ends = np.flatnonzero(change & (kind[1:] > 0)), np.flatnonzero(change & (kind[:-1] > 0))
     up, down = _powers(_BASE, n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[chars] * up[:n], out=total[1:])
