@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language, packing, quality, substrings, tokenfile
+from shoplens.llm import decontamination, language, neardup, packing, quality, substrings, tokenfile
 from shoplens.llm.staging import Staging
 from shoplens.llm.tokens import tokenizer_path
 from shoplens.sources.tables import load
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose sets of word pairs are at least 80 % alike."""
+    return neardup.link_near_duplicates(load(spark, tables_dir, "documents"), shingle=2)
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and describe each as read back from them."""
     files = tokenfile.write_tokens(load(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=2)
