@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shoplens.llm.staging import Staging
 from shoplens.llm.tokens import encoder
 from shoplens.llm.words import slices
 
@@ -86,6 +87,11 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
+def groups_for(pieces: int) -> int:
+    """Into how many groups so many pieces go."""
+    return max(1, -(-pieces // GROUP_PIECES))
+
+
 def pack(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
@@ -109,3 +115,16 @@ def pack(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
         yield from table.to_batches(max_chunksize=10_000)
 
     return pieces.repartition(groups, *pieces.columns).mapInArrow(fill, schema)
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+    """Training sequences of ``docs``: the columns of ``cut_pieces``, sequence_id and offset.
+
+    Pieces are placed by their lengths alone and then joined with their ids, so a
+    packing task holds no ids.
+    """
+    staging = Staging(docs.sparkSession, "packing")
+    pieces = staging.keep(cut_pieces(docs, tokenizer_file, capacity, end_id).withColumn(
+        "row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("row", "length"), capacity, groups_for(pieces.count()))
+    return pieces.join(places.drop("length"), "row").drop("row")

@@ -33,7 +33,7 @@ def packed_documents(spark: SparkSession, tables_dir: str, capacity: int = 2048)
                                 capacity, end_id=0)
     kept = Staging(spark, "packing").keep(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
-    return packing.pack(kept, capacity, groups=-(-kept.count() // packing.GROUP_PIECES) or 1)
+    return packing.pack(kept, capacity, packing.groups_for(kept.count()))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
