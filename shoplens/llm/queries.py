@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language, neardup, packing, quality, substrings, tokenfile
+from shoplens.llm import decontamination, language, neardup, packing, quality, sharding, substrings, tokencount, tokenfile
 from shoplens.llm.staging import Staging
 from shoplens.llm.tokens import tokenizer_path
 from shoplens.sources.tables import load
@@ -79,3 +79,14 @@ def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.
     model = quality_model(docs, load(spark, tables_dir, "labels"))
     return quality.score(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, max_bytes: int = 16 << 20) -> DataFrame:
+    """Assign all documents to shards of at most 16 MiB of text."""
+    return sharding.assign_shards(load(spark, tables_dir, "documents"), max_bytes)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the words and the greedy longest-match tokens of all documents."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return tokencount.count_tokens(docs, tokenizer_path("byte_bpe_50k.json")).drop("text")

@@ -30,7 +30,7 @@ _PLAIN = re.compile("[\t\n\r\x20-\x7e\xa1-ɏ]+")
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary:
     itself where it is printable, else the next one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -47,7 +47,7 @@ class _Pieces(dict):
 
     def __init__(self, model):
         super().__init__()
-        self._model, self._characters = model, _byte_characters()
+        self._model, self._characters = model, byte_characters()
 
     def __missing__(self, piece: str) -> bytes:
         seen = piece.encode().decode("latin-1").translate(self._characters)
