@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language, neardup, packing, quality, sharding, substrings, tokencount, tokenfile
+from shoplens.llm import decontamination, language, neardup, packing, quality, search, sharding, substrings, tokencount, tokenfile
 from shoplens.llm.staging import Staging
 from shoplens.llm.tokens import tokenizer_path
 from shoplens.sources.tables import load
@@ -90,3 +90,10 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the words and the greedy longest-match tokens of all documents."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     return tokencount.count_tokens(docs, tokenizer_path("byte_bpe_50k.json")).drop("text")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The best matches among all documents for every twentieth one, taken as a query."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    queries = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
+    return search.search(docs, queries, k)
