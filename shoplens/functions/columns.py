@@ -35,8 +35,9 @@ def strict_int(text: str | Column) -> Column:
     return F.when(t.rlike(STRICT_INTEGER_PATTERN), t.try_cast("int"))
 
 
-# Largest epoch-second magnitude a microsecond TIMESTAMP can hold.
+# Largest magnitudes of epoch seconds and milliseconds a microsecond TIMESTAMP can hold.
 MAX_EPOCH_SECONDS = (2**63 - 1) // MICROS_PER_SECOND
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 
 def seconds_to_ts(epoch_s: str | Column) -> Column:
@@ -46,12 +47,13 @@ def seconds_to_ts(epoch_s: str | Column) -> Column:
     an overflow error under ANSI arithmetic.
     """
     v = col_(epoch_s)
-    return F.when(F.abs(v) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(v))
+    return F.when(v.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(v))
 
 
 def millis_to_ts(epoch_ms: str | Column) -> Column:
-    """Epoch milliseconds to TIMESTAMP."""
-    return F.timestamp_millis(col_(epoch_ms))
+    """Epoch milliseconds to TIMESTAMP; NULL outside the range a timestamp can hold."""
+    v = col_(epoch_ms)
+    return F.when(v.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(v))
 
 
 def ts_micros(ts: str | Column) -> Column:

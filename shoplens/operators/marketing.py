@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import utc_date_with_offset
+from shoplens.functions.columns import millis_to_ts, utc_date_with_offset
 from shoplens.operators.caps import blacklist, capped
+from shoplens.operators.ordered import prior_max
 from shoplens.operators.ranking import ranked_counts
-from shoplens.operators.windows import HOUR, MINUTE, sliding_counts
+from shoplens.operators.windows import DAY, HOUR, MINUTE, floor_div, sliding_counts
 
 UNINSTALL = "UNINSTALL"
 MS = 1000
@@ -31,13 +32,28 @@ def channel_counts(actions: DataFrame, size: int = HOUR, slide: int = 5) -> Data
     Output: ``channel, behavior, window_end, cnt``.
     """
     return sliding_counts(without_uninstalls(actions), ["channel", "behavior"], "epoch_ms",
-                          size * MS, slide * MS, to_ts=F.timestamp_millis)
+                          size * MS, slide * MS, to_ts=millis_to_ts)
 
 
 def marketing_totals(actions: DataFrame, size: int = HOUR, slide: int = 5) -> DataFrame:
     """All actions but uninstalls per sliding window: ``window_end, cnt``."""
     return sliding_counts(without_uninstalls(actions), [], "epoch_ms", size * MS, slide * MS,
-                          to_ts=F.timestamp_millis)
+                          to_ts=millis_to_ts)
+
+
+def install_attribution(actions: DataFrame) -> DataFrame:
+    """Installs per day and channel of the user's last click before, in (time, seq) order.
+
+    A user's clicks and installs are scanned in time blocks, so a user with a large share of
+    the log is no single task. Output: ``day, clicked, channel, installs, users``.
+    """
+    click = F.when(F.col("behavior") == "CLICK", F.struct("epoch_ms", "seq", "channel"))
+    steps = actions.where(F.col("behavior").isin("CLICK", "INSTALL") & millis_to_ts("epoch_ms").isNotNull())
+    credited = prior_max(steps.withColumn("_click", click), ["epoch_ms", "seq"], "_click", "_last", keys=["user_id"])
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div("epoch_ms", DAY * MS).cast("int"))
+    return credited.where(F.col("behavior") == "INSTALL").groupBy(
+        day.alias("day"), F.col("_last").isNotNull().alias("clicked"), F.col("_last.channel").alias("channel")).agg(
+        F.count(F.lit(1)).alias("installs"), F.count_distinct("user_id").alias("users"))
 
 
 def click_day(clicks: DataFrame, utc_offset: int = UTC_PLUS_8) -> DataFrame:

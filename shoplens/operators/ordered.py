@@ -23,46 +23,51 @@ from shoplens.functions.columns import col_
 from shoplens.operators.windows import floor_div
 
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
-# A per-block summary with up to this many rows is shipped to every task.
-BROADCAST_BLOCKS_LIMIT = 2_000_000
+# Share of the rows at either end whose values don't stretch the blocks.
+TAIL = 0.001
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Contiguous ranges of an integer order column: ``block = (v - origin) div width``."""
+    """Contiguous ranges of an integer order column: ``block = (v - origin) div width``,
+    the first and the last block also holding everything beyond them."""
 
     origin: int
     width: int
     count: int
 
     def of(self, value: str | Column) -> Column:
-        return floor_div(col_(value) - F.lit(self.origin), self.width)
+        last = min(self.origin + self.count * self.width, 2**63) - 1
+        inside = F.greatest(F.least(col_(value), F.lit(last)), F.lit(self.origin))
+        return floor_div(inside - F.lit(self.origin), self.width)
 
 
 def plan_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocks:
     """Choose block edges from the column's range and the row count (one small job).
 
+    The range leaves out a few rows at either end, so that one stray value far from
+    all others doesn't put all these into one block.
+
     Any block edges give exact results; they only set how the work is split.
     A job that scans rows derived from a table (parsed, filtered, aggregated)
     can therefore plan its blocks on the table's own order column, which reads
     that one column instead of computing the derived rows twice.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    if n == 0 or lo is None:
+    ends, n = df.agg(F.percentile_approx(order_col, [TAIL, 1 - TAIL], int(10 / TAIL)), F.count(F.lit(1))).first()
+    if not ends:
         return Blocks(0, 1, 1)
+    lo, hi = ends
     blocks = max(1, math.ceil(n / max(1, rows_per_block)))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
     return Blocks(int(lo), int(width), math.ceil((hi - lo + 1) / width))
 
 
-def _small(summary: DataFrame, blocks: Blocks) -> DataFrame:
-    return F.broadcast(summary) if blocks.count <= BROADCAST_BLOCKS_LIMIT else summary
-
-
 def prior_max(df: DataFrame, order_cols: str | Sequence[str], value_col: str, out: str = "prior_max",
-              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocks: Blocks | None = None) -> DataFrame:
+              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocks: Blocks | None = None,
+              keys: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the largest ``value_col`` among rows earlier in ``order_cols`` order.
 
+    With ``keys``, only rows of the same key count (a NULL key matches nothing earlier).
     NULL for the first row. This is the event-time watermark a row meets when
     the table is replayed in arrival order. The first order column must be an
     integer; blocks are cut on it.
@@ -70,16 +75,16 @@ def prior_max(df: DataFrame, order_cols: str | Sequence[str], value_col: str, ou
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     blocks = blocks or plan_blocks(df, order_cols[0], rows_per_block)
     tagged = df.withColumn("_blk", blocks.of(order_cols[0]))
-    per_block = tagged.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
+    per_block = tagged.groupBy(*keys, "_blk").agg(F.max(value_col).alias("_bmax"))
     earlier = per_block.select(
-        "_blk",
-        F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
+        *keys, "_blk",
+        F.max("_bmax").over(Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"),
     )
     within = F.max(value_col).over(
-        Window.partitionBy("_blk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1))
+        Window.partitionBy(*keys, "_blk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1))
     scanned = tagged.withColumn("_within", within)
-    return (scanned.join(_small(earlier, blocks), "_blk", "left")
+    return (scanned.join(earlier, [*keys, "_blk"], "left")
             .withColumn(out, F.greatest(F.col("_within"), F.col("_before")))
             .drop("_blk", "_within", "_before"))
 

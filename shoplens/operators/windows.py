@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import col_
+from shoplens.functions.columns import col_, seconds_to_ts
 
 SECOND = 1
 MINUTE = 60
@@ -97,21 +97,23 @@ def interval_counts(rows: DataFrame, keys: Sequence[str], lo: Column, hi: Column
 
 
 def sliding_counts(rows: DataFrame, keys: Sequence[str], t: str | Column, size: int, slide: int,
-                   admit_from: Column | None = None, to_ts=F.timestamp_seconds) -> DataFrame:
+                   admit_from: Column | None = None, to_ts=seconds_to_ts) -> DataFrame:
     """Row counts per key and sliding window: ``keys..., window_end, cnt``.
 
     ``t`` is the event time as an integer (seconds unless ``to_ts`` says
     otherwise); ``size`` and ``slide`` are in the same unit. ``admit_from`` is
     an optional per-row index of the first window that may still count the row
-    (late-data rules); earlier windows skip it.
+    (late-data rules); earlier windows skip it. Rows whose time no timestamp
+    can hold count nowhere, and neither do windows with such an end.
     """
     k = windows_per_row(size, slide)
     lo = first_window(t, slide)
     if admit_from is not None:
         lo = F.greatest(lo, admit_from)
     hi = last_window(t, size, slide)
-    counted = interval_counts(rows, keys, lo, hi, block_len=max(8 * k, 64))
-    return counted.select(*keys, to_ts(F.col("e") * F.lit(slide)).alias("window_end"), "cnt")
+    counted = interval_counts(rows.where(to_ts(t).isNotNull()), keys, lo, hi, block_len=max(8 * k, 64))
+    return counted.select(*keys, to_ts(F.col("e") * F.lit(slide)).alias("window_end"), "cnt").where(
+        F.col("window_end").isNotNull())
 
 
 def tumbling_index(t: str | Column, size: int) -> Column:
@@ -119,13 +121,13 @@ def tumbling_index(t: str | Column, size: int) -> Column:
     return floor_div(t, size) + 1
 
 
-def tumbling_end(t: str | Column, size: int, to_ts=F.timestamp_seconds) -> Column:
-    """End of the tumbling window holding ``t``, as a timestamp."""
-    return to_ts(tumbling_index(t, size) * F.lit(size))
+def tumbling_end(t: str | Column, size: int, to_ts=seconds_to_ts) -> Column:
+    """End of the tumbling window holding ``t``, as a timestamp (NULL if none can hold it)."""
+    return F.when(to_ts(t).isNotNull(), to_ts(tumbling_index(t, size) * F.lit(size)))
 
 
 def tumbling_counts(rows: DataFrame, keys: Sequence[str], t: str | Column, size: int,
-                    to_ts=F.timestamp_seconds) -> DataFrame:
+                    to_ts=seconds_to_ts) -> DataFrame:
     """Row counts per key and tumbling window: ``keys..., window_end, cnt``."""
     return (rows.groupBy(*keys, tumbling_end(t, size, to_ts).alias("window_end"))
-            .agg(F.count(F.lit(1)).alias("cnt")))
+            .agg(F.count(F.lit(1)).alias("cnt")).where(F.col("window_end").isNotNull()))

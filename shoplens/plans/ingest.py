@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import MAX_EPOCH_SECONDS
 from shoplens.operators import traffic
 from shoplens.plans.common import sql_strict, sql_ts, table
 from shoplens.plans.pages import parsed_access_lines
@@ -144,7 +145,9 @@ SELECT window_end, rank::INTEGER AS rank, item_id, cnt FROM (
 
 # --- the SQL form ----------------------------------------------------------------------------
 
-# The ranking as one Spark SQL statement over a view with an event-time column.
+# The ranking as one Spark SQL statement over a view with an event-time column. Times so far
+# from 1970 that a timestamp can't hold all of their windows' ends are left out.
+LAST_WINDOWED_SECOND = MAX_EPOCH_SECONDS - 3600
 TOP_ITEMS_STATEMENT = """
 SELECT window_end, CAST(rank AS INT) AS rank, item_id, cnt FROM (
   SELECT window_end, item_id, cnt,
@@ -152,7 +155,7 @@ SELECT window_end, CAST(rank AS INT) AS rank, item_id, cnt FROM (
   FROM (
     SELECT item_id, window.end AS window_end, count(item_id) AS cnt
     FROM {view}
-    WHERE behavior = 'pv'
+    WHERE behavior = 'pv' AND unix_seconds(ts) BETWEEN -{last} AND {last}
     GROUP BY item_id, window(ts, '1 hour', '5 minutes')
   )
 ) WHERE rank <= {n}
@@ -168,7 +171,7 @@ def register_events(df: DataFrame, name: str) -> DataFrame:
 def hot_items_sql(spark: SparkSession, tables_dir: str, view: str = "behavior_events", n: int = 5) -> DataFrame:
     """The top-five item ranking from raw behaviour lines, through a view and one SQL statement."""
     register_events(parse_behavior_lines(spark, tables_dir), view)
-    return spark.sql(TOP_ITEMS_STATEMENT.format(view=view, n=int(n)))
+    return spark.sql(TOP_ITEMS_STATEMENT.format(view=view, n=int(n), last=LAST_WINDOWED_SECOND))
 
 
 HOT_ITEMS_SQL_SQL = f"""
@@ -194,8 +197,8 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     as its job, so a line is here exactly when that job leaves it out.
     """
     no_seq, no_offset = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
-    parts = [lines.bad(parsed_lines(spark, tables_dir, lay)) for lay in lines.LAYOUTS.values()]
-    parts.append(lines.bad(parsed_access_lines(spark, tables_dir)))
+    parts = [lines.bad(lines.with_reason(table(spark, tables_dir, "csv_lines"))),
+             lines.bad(parsed_access_lines(spark, tables_dir))]
     out = [p.select("source", "seq", F.lit(None).cast("int").alias("partition"), no_offset.alias("offset"),
                     "line", "bad_reason") for p in parts]
     records = topic.bad_records(decoded_topic(spark, tables_dir))

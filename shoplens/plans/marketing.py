@@ -123,3 +123,19 @@ def daily_capped_province_clicks(spark: SparkSession, tables_dir: str) -> DataFr
 
 DAILY_CAPPED_PROVINCE_CLICKS_SQL = _province_counts_sql(
     f"SELECT * FROM ({_DAILY_NUMBERED_SQL}) WHERE click_no <= 100")
+
+
+def install_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App installs per day, credited to the channel that the user last clicked."""
+    return marketing.install_attribution(actions(spark, tables_dir))
+
+
+INSTALL_ATTRIBUTION_SQL = """
+SELECT DATE '1970-01-01' + (epoch_ms // 86400000)::INTEGER AS day, click IS NOT NULL AS clicked,
+       click.channel AS channel, count(*) AS installs, count(DISTINCT user_id) AS users
+FROM (
+  SELECT *, last_value(CASE WHEN behavior = 'CLICK' THEN {'channel': channel} END IGNORE NULLS) OVER (
+    PARTITION BY user_id ORDER BY epoch_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS click
+  FROM marketing_actions
+) WHERE behavior = 'INSTALL' GROUP BY ALL
+"""

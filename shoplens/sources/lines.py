@@ -2,7 +2,8 @@
 
 A parser returns every input line once: typed fields plus ``bad_reason``, which
 is NULL for a good line and names the first failed check otherwise. ``good``
-and ``bad`` split the two sides; ``write_parsed`` stores both in one pass.
+and ``bad`` split the two sides; ``sources.outputs.write_labelled`` stores both
+in one pass.
 
 Comma-separated layouts split on every comma and keep empty fields (so
 ``70,create,,1704067200`` has four fields and an empty ``tx_id``). Fields past
@@ -151,17 +152,21 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
 ACCESS_COLUMNS = ["seq", "ip", "user_id", "ts", "method", "url"]
 
 
-def line_quality(csv_lines: DataFrame) -> DataFrame:
-    """Good and bad line counts per source format: source, good_lines, bad_lines.
+def with_reason(csv_lines: DataFrame) -> DataFrame:
+    """Add ``bad_reason`` to the lines of a mixed table, each judged by its source's layout.
 
-    Each line is judged by the layout its source names; a source without a
-    known layout counts all its lines as bad.
+    All lines of a source without a known layout are bad.
     """
     reason = F.lit("unknown source")
     for name, layout in LAYOUTS.items():
         cols = split_fields("line", layout)
         reason = F.when(F.col("source") == name, cols[-1]).otherwise(reason)
-    flagged = csv_lines.select("source", reason.isNull().alias("ok"))
+    return csv_lines.withColumn("bad_reason", reason)
+
+
+def line_quality(csv_lines: DataFrame) -> DataFrame:
+    """Good and bad line counts per source format: source, good_lines, bad_lines."""
+    flagged = with_reason(csv_lines).select("source", F.col("bad_reason").isNull().alias("ok"))
     return flagged.groupBy("source").agg(
         F.count_if(F.col("ok")).alias("good_lines"),
         F.count_if(~F.col("ok")).alias("bad_lines"),

@@ -103,3 +103,10 @@ def test_band_join_pairs_and_antijoin(spark):
     assert sorted(r.ls for r in lonely.collect()) == [2, 3]
     plus = band_join(left, right, ["lk"], ["rk"], "lt", "rt", 3, 5)
     assert sorted(r.rt - r.lt for r in plus.collect()) == [3, 5]
+
+
+def test_one_stray_value_does_not_crowd_the_blocks(spark):
+    df = spark.range(100_000).select((F.col("id") + 1_772_409_600).alias("t")).union(spark.sql("select 0L as t"))
+    blocks = ordered.plan_blocks(df, "t", rows_per_block=10_000)
+    fullest = df.groupBy(blocks.of("t").alias("b")).count().agg(F.max("count")).first()[0]
+    assert fullest < 12_000
