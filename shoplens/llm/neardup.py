@@ -10,8 +10,11 @@ depth adapts to how crowded a region is. Candidates are confirmed on their full
 
 Equal sets are one representative from the start, so thousands of copies cost no more
 than one. Among similar but different texts a first round confirms a few candidates of
-each document, which joins most groups; a second confirms every remaining candidate
-between documents that aren't joined yet. Pairs inside a group aren't listed.
+each document, which joins most groups. A second looks at every remaining pair of
+neighbours that aren't joined yet: a short code of every shingle, carried along with the
+signature, bounds from above what two sets have in common, and only pairs that could pass
+are listed and confirmed. So neither a group's own pairs nor the many texts that are almost
+similar enough to a large group are ever written out.
 """
 
 from __future__ import annotations
@@ -67,7 +70,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, two codes that name the set, and its signature."""
+    """doc_id, n_shingles, two codes that name the set, its signature, and 16 bits per shingle."""
 
     def compute(rows: pa.RecordBatch) -> dict[str, object]:
         sets = shingle_sets(cut_words(rows["text"], NON_SPACE), size)
@@ -78,10 +81,11 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
                 signed[i] = row.tobytes()
         spread = [mix(s) for s in sets]
         return {"n_shingles": [len(s) for s in sets], "signature": signed,
+                "marks": [(s >> np.uint64(48)).astype(np.uint16).tobytes() for s in spread],
                 "set_sum": pa.array(np.array([s.sum(dtype=np.uint64) for s in spread], np.uint64).view(np.int64)),
                 "set_xor": pa.array(np.array([np.bitwise_xor.reduce(s) for s in spread], np.uint64).view(np.int64))}
 
-    fields = "n_shingles long, set_sum long, set_xor long, signature binary"
+    fields = "n_shingles long, set_sum long, set_xor long, signature binary, marks binary"
     return map_texts(docs, fields, compute).drop("text")
 
 
@@ -107,11 +111,20 @@ def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -
     """(a, b, alike) of documents that meet in a sorted order and look similar enough.
 
     In the first round a document is paired with its neighbour and its most similar one;
-    if ``remaining``, with all that belong to another component.
+    if ``remaining``, with all that belong to another component and whose ``marks`` leave
+    it possible that the sets are similar enough.
     """
     share = percent / 100
     least = VALUES * (share - DEVIATIONS * np.sqrt(share * (1 - share) / VALUES))
 
+    def possible(own: np.ndarray, own_size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether sets could be similar enough, judged by marks: each common shingle has a common mark."""
+        seen = np.zeros(1 << 16, np.int64)
+        seen[own] = 1
+        common = np.add.reduceat(seen[np.concatenate(others)], np.cumsum(sizes) - sizes)
+        common = np.minimum(common, np.minimum(sizes, own_size))
+        return 100 * common >= percent * (own_size + sizes - common)
+
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[np.ndarray, ...] | None = None
         for batch in batches:
@@ -119,11 +132,15 @@ def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -
                 continue
             now = tuple(batch[c].to_numpy() for c in ("region", "doc_id", "n_shingles", "component")) + (
                 np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, VALUES),)
+            marks = np.empty(batch.num_rows, object)
+            if remaining:
+                marks[:] = [np.frombuffer(x.as_buffer(), np.uint16) for x in batch["marks"]]
+            now = (*now, marks)
             fresh = 0
             if held is not None:
                 fresh = len(held[0])
                 now = tuple(np.concatenate(x) for x in zip(held, now))
-            region, doc, size, component, values = now
+            region, doc, size, component, values, marks = now
             begins = np.maximum.accumulate(np.where(np.append(True, region[1:] != region[:-1]), np.arange(len(region)), 0))
             found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
             for i in (np.flatnonzero(begins[fresh:] < np.arange(fresh, len(region))) + fresh).tolist():
@@ -136,6 +153,8 @@ def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -
                 if remaining:
                     alike[component[low:i] == component[i]] = 0
                     at = np.flatnonzero(alike >= least)
+                    if len(at):
+                        at = at[possible(marks[i], size[i], marks[low:i][at], size[low:i][at])]
                 else:
                     at = np.unique([alike.argmax(), len(alike) - 1])
                     at = at[alike[at] >= least]
@@ -150,7 +169,8 @@ def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -
     key = F.expr(f"substring(signature, tree * {TREE_VALUES} + {REGION_VALUES + 1}, {TREE_VALUES - REGION_VALUES})")
     ordered = members.withColumn("key", key).repartitionByRange("region", "key").sortWithinPartitions(
         "region", "key", "doc_id")
-    return ordered.select("region", "doc_id", "n_shingles", "component", "signature").mapInArrow(
+    columns = ["region", "doc_id", "n_shingles", "component", "signature", *["marks"] * remaining]
+    return ordered.select(*columns).mapInArrow(
         pair, "a long, b long, alike int").groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
@@ -195,14 +215,13 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, r
     name = ["n_shingles", "set_sum", "set_xor"]
     usable = signed.where("doc_id is not null and n_shingles > 0")
     classes = staging.keep(usable.groupBy(*name).agg(F.min("doc_id").alias("doc_id")), "classes")
-    representatives = staging.keep(usable.join(classes.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]),
-                                   "representatives")
+    representatives = staging.keep(usable.select("doc_id", "n_shingles", "signature").join(
+        classes.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), "representatives")
 
     regions = _regions(representatives)
     crowded = staging.keep(regions.groupBy("region").count().where("count > 1").select("region"), "crowded")
     members = staging.keep(regions.join(crowded, "region"), "members")
-    values = representatives.select("doc_id", "n_shingles", "signature")
-    placed = members.join(values, "doc_id")
+    placed = members.join(representatives, "doc_id")
 
     met = _candidates(placed.withColumn("component", F.col("doc_id")), percent, reach, remaining=False)
     sides = staging.keep(met, "met")
@@ -217,6 +236,10 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, r
 
     labelled = placed.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
+    split = labelled.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("region")
+    marks = usable.select("doc_id", "marks").dropDuplicates(["doc_id"])
+    labelled = labelled.join(split, "region").join(marks, "doc_id")
     rest = staging.keep(_candidates(labelled, percent, reach, remaining=True).select("a", "b"), "rest")
     if not rest.isEmpty():
         links = links.union(_confirmed(rest, docs, shingle, percent, staging, "second"))
