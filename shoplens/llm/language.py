@@ -41,8 +41,8 @@ class LanguageModel:
 def codewords(languages: int) -> np.ndarray:
     """A code in which the codewords of any two languages differ in many bits."""
     if languages <= EXHAUSTIVE_LANGUAGES:
-        splits = np.arange(1, max(2, 1 << (languages - 1)))
-        return np.array([np.where((splits >> k) & 1, -1, 1) for k in range(languages)])
+        splits = np.arange(1, max(2, (1 << languages) // 2))
+        return np.array([np.where((splits >> k) & 1, -1, 1) for k in range(languages)]).reshape(languages, len(splits))
     rng = np.random.Generator(np.random.PCG64(languages))
     bits = 10 * int(np.ceil(np.log2(languages)))
     tried = [rng.choice([-1, 1], (languages, bits)) for _ in range(50)]
