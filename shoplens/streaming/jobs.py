@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
@@ -194,7 +194,10 @@ class UniqueVisitors:
 
 
 class UvBitmap:
-    """Distinct visitor-hash offsets per hour, upserted into a keyed table after every batch."""
+    """Distinct visitor-hash offsets per hour, upserted into a keyed table after every batch.
+
+    A batch writes the windows it touched; the latest row of a window is the current one.
+    """
 
     name = "uv_bitmap"
     TABLE = _schema(("window_end", TimestampType()), ("cnt", LongType()))
@@ -214,13 +217,12 @@ class UvBitmap:
         _, merged = self.sets.step(batch_id, views, clock)
         fresh = (merged.join(touched_e, "e", "left_semi").groupBy("e").agg(F.count(F.lit(1)).alias("cnt"))
                  .select(F.timestamp_seconds(F.col("e") * self.size).alias("window_end"), "cnt"))
-        prev = self.tables.previous(f"{self.name}_table", batch_id, self.TABLE)
-        table = prev.join(fresh.select("window_end"), "window_end", "left_anti").unionByName(fresh)
-        self.tables.save(f"{self.name}_table", batch_id, table)
+        self.tables.emit(f"{self.name}_table", batch_id, fresh)
         batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self.tables.latest(f"{self.name}_table", self.TABLE)
+        written = self.tables.output(f"{self.name}_table", self.TABLE)
+        return written.groupBy("window_end").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
 class HotItems:
@@ -276,7 +278,9 @@ class ProvinceAdClicks:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("t", F.col("epoch_s")).persist()
         keys = ["user_id", "ad_id"]
-        before = self.tables.previous("counters", batch_id, self.COUNTERS)
+        # Counts only grow, so the largest written one of a key is the current one.
+        before = (self.tables.earlier("counters", batch_id, self.COUNTERS).join(batch.select(*keys).distinct(), keys)
+                  .groupBy(*keys).agg(F.max("n").alias("n")))
         # Number this batch's clicks per key; only the first limit + 1 can still matter.
         numbered = (caps.number_first(batch, keys, "seq", self.limit + 1)
                     .join(before, keys, "left")
@@ -287,7 +291,7 @@ class ProvinceAdClicks:
         self.tables.emit(f"{self.name}_warnings", batch_id, warnings)
         grown = (before.unionByName(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
                  .groupBy(*keys).agg(F.least(F.sum("n"), F.lit(self.limit + 1)).cast("long").alias("n")))
-        self.tables.save("counters", batch_id, grown)
+        self.tables.emit("counters", batch_id, grown)
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -322,16 +326,20 @@ class LoginFailPairs:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "seq", "login_state", "epoch_s", F.lit(False).alias("_carried"))
         # Each user's last row from earlier batches comes first in arrival order.
-        last = self.tables.previous("last", batch_id, self.LAST).withColumn("_carried", F.lit(True))
+        last = self._newest(self.tables.earlier("last", batch_id, self.LAST).join(
+            batch.select("user_id").distinct(), "user_id"))
         both = rows.unionByName(last).persist()
         alerts = sequences.login_fail_pairs(both, self.within).join(
             both.where(~F.col("_carried")).select("seq"), "seq", "left_semi")
         self.tables.emit(self.name, batch_id, alerts)
-        newest = (both.groupBy("user_id").agg(F.max(F.struct("seq", "login_state", "epoch_s")).alias("r"))
-                  .select("user_id", "r.seq", "r.login_state", "r.epoch_s", F.lit(True).alias("_carried")))
-        self.tables.save("last", batch_id, newest)
+        self.tables.emit("last", batch_id, self._newest(rows))
         both.unpersist()
 
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("user_id").agg(F.max(F.struct("seq", "login_state", "epoch_s")).alias("r"))
+                .select("user_id", "r.seq", "r.login_state", "r.epoch_s", F.lit(True).alias("_carried")))
+
     def result(self) -> DataFrame:
         return self.tables.output(self.name, self.OUT).drop("batch_id")
 
@@ -361,7 +369,7 @@ class OrderPayTimeout:
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
         on_time = rows.where(F.col("m").isNull() | (F.col("t") >= F.col("m")))
-        done = self.tables.previous("done", batch_id, _schema(("order_id", LongType())))
+        done = self.tables.earlier(self.name, batch_id, self.OUT).select("order_id")
         pending = self.tables.previous("pending", batch_id, self.PENDING)
         creates = (on_time.where(F.col("event_type") == sequences.CREATE)
                    .join(done, "order_id", "left_anti").join(pending.select("order_id"), "order_id", "left_anti")
@@ -379,10 +387,8 @@ class OrderPayTimeout:
         still = open_orders.join(first_pay.select("order_id"), "order_id", "left_anti")
         expired = still.where(F.lit(clock).isNotNull() & (F.col("ct") + self.within <= F.lit(clock)))
         results = paid.unionByName(self._timeout(expired))
-        saved = self.tables.save("results", batch_id, results)
-        self.tables.emit(self.name, batch_id, saved)
+        self.tables.emit(self.name, batch_id, results)
         self.tables.save("pending", batch_id, still.join(expired.select("order_id"), "order_id", "left_anti"))
-        self.tables.save("done", batch_id, done.unionByName(saved.select("order_id")))
         batch.unpersist()
 
     def result(self) -> DataFrame:
@@ -553,22 +559,27 @@ class TopItemsChangelog:
         fresh_counts = merged.join(touched, "e", "left_semi").select(
             "item_id", F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"), "cnt")
         fresh = ranked_counts(fresh_counts, "item_id", self.n)
-        before = self.tables.previous("ranking", batch_id, self.RANKS)
         touched_ends = touched.select(F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"))
-        old = before.join(touched_ends, "window_end", "left_semi")
+        old = self._current(self.tables.earlier("ranking", batch_id, self.RANKS).join(
+            touched_ends, "window_end", "left_semi"))
         changes = (old.exceptAll(fresh).withColumn("is_add", F.lit(False))
                    .unionByName(fresh.exceptAll(old).withColumn("is_add", F.lit(True))))
         self.tables.emit(self.name, batch_id, changes.select(*self.OUT.fieldNames()))
-        kept = before.join(touched_ends, "window_end", "left_anti").unionByName(fresh)
-        self.tables.save("ranking", batch_id, kept)
+        self.tables.emit("ranking", batch_id, fresh)
         touched.unpersist()
         batch.unpersist()
 
     def changelog(self) -> DataFrame:
         return self.tables.output(self.name, self.OUT)
 
+    @staticmethod
+    def _current(rankings: DataFrame) -> DataFrame:
+        """Of every window, the ranking that the last batch to touch it wrote."""
+        last = F.max("batch_id").over(Window.partitionBy("window_end"))
+        return rankings.withColumn("_last", last).where("batch_id = _last").drop("_last", "batch_id")
+
     def ranking(self) -> DataFrame:
-        return self.tables.latest("ranking", self.RANKS)
+        return self._current(self.tables.output("ranking", self.RANKS))
 
 
 class OrderOutcomes:
@@ -593,7 +604,7 @@ class OrderOutcomes:
         batch = batch.persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         clock = save_clock(self.tables, "clock", batch_id, batch, "epoch_s", carried)
-        done = self.tables.previous("done", batch_id, _schema(("order_id", LongType())))
+        done = self.tables.earlier(self.name, batch_id, self.OUT).select("order_id")
         self.tables.emit(f"{self.name}_late_events", batch_id, batch.join(done, "order_id", "left_semi"))
         fresh = sequences.order_first_events(batch.join(done, "order_id", "left_anti"))
         state = (self.tables.previous("open", batch_id, self.STATE).unionByName(fresh)
@@ -605,7 +616,6 @@ class OrderOutcomes:
         self.tables.emit(self.name, batch_id,
                          due.select("order_id", sequences.outcome_of(within=self.within).alias("result_state")))
         self.tables.save("open", batch_id, saved.where(~ready))
-        self.tables.save("done", batch_id, done.unionByName(due.select("order_id")))
         batch.unpersist()
 
     def result(self) -> DataFrame:

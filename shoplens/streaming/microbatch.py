@@ -7,9 +7,11 @@ time among all rows that arrived before it. Inside ``foreachBatch`` that is the
 running maximum of the batch in arrival order (``operators.ordered.prior_max``)
 combined with the maximum carried from earlier batches.
 
-State that must outlive a batch (the carried maximum, open window counts,
-per-key counters) is kept as one Parquet snapshot per batch id below a shared
-folder: batch ``n`` reads snapshot ``n - 1`` and writes snapshot ``n``.
+State that must outlive a batch is kept in Parquet below a shared folder. What stays
+small because event time closes it (the carried maximum, open window counts, open
+orders) is one snapshot per batch id: batch ``n`` reads snapshot ``n - 1`` and writes
+snapshot ``n``. What grows with the input (per-key counters, last logins, rankings,
+finished orders) is only added to: a batch writes what it changed.
 Results are written per batch id too. Spark re-runs a batch with the same id
 and the same input after a failure or restart, and the rewrite replaces the
 earlier attempt, so the source offsets in the query's checkpoint and these
@@ -30,6 +32,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.operators.ordered import prior_max
 
+# The last snapshot is the next batch's input, the one before it that of a repeated batch.
+KEPT_SNAPSHOTS = 3
+
 CLOCK_SCHEMA = StructType([StructField("m", LongType())])
 
 
@@ -39,6 +44,7 @@ class StateTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: set[tuple[str, int]] = set()
 
     def _state_path(self, name: str, batch_id: int) -> str:
         return os.path.join(self.root, "state", name, f"batch_id={batch_id}")
@@ -47,20 +53,29 @@ class StateTables:
         return os.path.join(self.root, "out", name)
 
     def previous(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
-        """Snapshot written by the batch before ``batch_id`` (empty for the first)."""
+        """Snapshot written by the batch before ``batch_id`` (empty for the first).
+
+        A missing snapshot raises: going on with empty state would lose counts unseen.
+        """
         if batch_id > 0:
-            try:
-                return self.spark.read.schema(schema).parquet(self._state_path(name, batch_id - 1))
-            except AnalysisException:
-                pass
+            return self.spark.read.schema(schema).parquet(self._state_path(name, batch_id - 1))
         return self.spark.createDataFrame([], schema)
 
     def save(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
         """Write the snapshot of ``batch_id`` and return it as read back from storage."""
         path = self._state_path(name, batch_id)
         df.write.mode("overwrite").parquet(path)
+        self._written.add((name, batch_id))
+        self._forget(name, batch_id - KEPT_SNAPSHOTS)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _forget(self, name: str, batch_id: int) -> None:
+        """Remove a snapshot that this object wrote and no batch reads any more."""
+        if (name, batch_id) in self._written:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._state_path(name, batch_id))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove((name, batch_id))
+
     def emit(self, name: str, batch_id: int, df: DataFrame) -> None:
         """Write this batch's rows of output ``name`` (replacing an earlier attempt)."""
         df.write.mode("overwrite").parquet(os.path.join(self._out_path(name), f"batch_id={batch_id}"))
@@ -73,6 +88,14 @@ class StateTables:
         except AnalysisException:
             return self.spark.createDataFrame([], full)
 
+    def earlier(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
+        """Rows that batches before ``batch_id`` emitted to ``name``, with their ``batch_id``.
+
+        State kept this way is only ever added to: a batch writes what it changed. A
+        repeated batch doesn't see what its first attempt wrote.
+        """
+        return self.output(name, schema).where(F.col("batch_id") < batch_id)
+
     def last_batch(self, name: str) -> int | None:
         """Largest batch id with a snapshot of ``name`` (empty snapshots included)."""
         jvm = self.spark.sparkContext._jvm

@@ -6,10 +6,12 @@ from collections import Counter
 
 import pytest
 from compare import compare, diff, duck, rows_of_spark, rows_of_sql
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from _checks.shoplens import streams
-from shoplens.plans import orders
+from shoplens.plans import orders, streams
+from shoplens.streaming import jobs
+from shoplens.streaming.microbatch import StateTables
 
 NAMES = ["hourly_page_views_stream", "unique_visitors_stream", "uv_bitmap_stream", "channel_marketing_stream",
          "province_ad_clicks_stream", "hot_items_stream", "login_fail_stream", "order_pay_timeout_stream",
@@ -57,3 +59,47 @@ def test_order_outcomes_stream_matches_batch_when_grace_covers_lateness(spark, s
     assert got == want, diff(got, want)
     assert sum(got.values()) == len(got)
     assert Counter(k for k, _ in got) == Counter(k for k, _ in want)
+
+
+def _clicks(spark, seqs):
+    return spark.createDataFrame([(i, 1, 9, "north", "c", 1772409600 + i) for i in seqs],
+                                 "seq long, user_id long, ad_id long, province string, city string, epoch_s long")
+
+
+def test_a_repeated_batch_counts_once_and_warnings_have_their_own_output(spark, tmp_path):
+    job = jobs.ProvinceAdClicks(StateTables(spark, str(tmp_path)), limit=5)
+    job.process(_clicks(spark, range(4)), 0)
+    for _ in range(2):  # the second time as after a failure
+        job.process(_clicks(spark, range(4, 9)), 1)
+    assert [(r.user_id, r.ad_id, r.seq) for r in job.warnings().collect()] == [(1, 9, 5)]
+    assert {r.cnt for r in job.result().collect()} == {5}
+
+
+def test_a_lost_snapshot_is_an_error(spark, tmp_path):
+    job = jobs.HourlyPageViews(StateTables(spark, str(tmp_path)))
+    rows = spark.createDataFrame([(1, 1, 2, 3, "pv", 1772409600)],
+                                 "seq long, user_id long, item_id long, category_id int, behavior string, epoch_s long")
+    job.process(rows, 0)
+    (tmp_path / "state" / "clock").rename(tmp_path / "lost")
+    with pytest.raises(AnalysisException):
+        job.process(rows, 1)
+
+
+def test_a_batch_writes_the_windows_it_touches(spark, tmp_path):
+    job = jobs.UvBitmap(StateTables(spark, str(tmp_path)))
+    schema = "seq long, user_id long, item_id long, category_id int, behavior string, epoch_s long"
+    for batch in range(3):
+        start = 1772409600 + batch * 3600
+        job.process(spark.createDataFrame([(batch * 10 + i, i, 2, 3, "pv", start + i) for i in range(4)], schema), batch)
+    written = spark.read.parquet(str(tmp_path / "out" / "uv_bitmap_table"))
+    assert {r["count"] for r in written.groupBy("batch_id").count().collect()} == {1}
+    assert [r.cnt for r in job.result().collect()] == [4, 4, 4]
+
+
+def test_late_page_requests_have_their_own_output(spark, tmp_path):
+    job = jobs.HotPages(StateTables(spark, str(tmp_path)))
+    line = "10.0.0.1 7 - 02/03/2026:{}:00:00 +0000 GET /{}"
+    rows = [(1, line.format("10", "a")), (2, line.format("12", "b")), (3, line.format("10", "late")), (4, "broken")]
+    job.process(spark.createDataFrame(rows, "seq long, line string"), 0)
+    assert [r.url for r in job.late_rows().collect()] == ["/late"]
+    assert {r.url for r in job.updates().collect()} == {"/a", "/b"}
