@@ -6,10 +6,10 @@ behavior`` and an integer event time in epoch seconds (``epoch_s`` by default).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import user_hash_offset
+from shoplens.functions.columns import seconds_to_ts, user_hash_offset
 from shoplens.operators.ordered import Blocks, running_index
 from shoplens.operators.ranking import ranked_counts, text_report
 from shoplens.operators.windows import (
@@ -150,42 +150,25 @@ def uv_running(events: DataFrame, size: int = HOUR, bits: int = 29, seed: int =
     return numbered.select("window_end", "cnt", "seq")
 
 
-def _trim_summary(counts: DataFrame, group: list[str], counters: int) -> DataFrame:
-    """Misra-Gries reduction: keep the ``counters`` largest, each minus the next largest count.
-
-    Items whose estimate drops to zero are kept as candidates, so a window
-    with at least ``n`` items still reports ``n``.
-    """
-    w = Window.partitionBy(*group).orderBy(F.desc("cnt"), F.asc("item_id"))
-    top = counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= counters + 1)
-    cut = F.coalesce(F.max(F.when(F.col("_rn") == counters + 1, F.col("cnt"))).over(
-        Window.partitionBy(*group)), F.lit(0))
-    return (top.withColumn("cnt", F.col("cnt") - cut)
-            .where(F.col("_rn") <= counters)
-            .drop("_rn"))
-
-
 def hot_items_approx(events: DataFrame, n: int = 5, size: int = HOUR, slide: int = 5 * MINUTE,
-                     counters: int = 1000, t: str = "epoch_s") -> DataFrame:
-    """Approximate top ``n`` items per sliding window from bounded summaries.
-
-    Each ``slide``-wide pane is reduced to a Misra-Gries summary of at most
-    ``counters`` items, each window sums the summaries of its panes and
-    reduces again. A window therefore holds at most ``size / slide *
-    counters`` items whatever the item count, and every estimate is at most
-    ``N / (counters + 1)`` below the true count (N = the window's page views),
-    which is enough to rank the leaders within that error.
+                     tracked: int = 10_000, candidates: int = 50, t: str = "epoch_s") -> DataFrame:
+    """Approximate top ``n`` items per sliding window from sketches of bounded size.
+
+    Each ``slide``-wide pane is one frequent-items sketch that tracks at most ``tracked``
+    items, updated row by row before the shuffle, and a window combines the sketches of its
+    panes. So no item is ever counted exactly, and memory doesn't grow with the number of
+    items. A count is off by at most a few times ``N / tracked`` (N = the window's page
+    views), and exact while a window has fewer items than that. The leading ``candidates``
+    are ranked again, so that equal counts go by item_id.
     """
     k = windows_per_row(size, slide)
-    views = page_views(events).withColumn("pane", floor_div(t, slide))
-    panes = views.groupBy("pane", "item_id").agg(F.count(F.lit(1)).alias("cnt"))
-    pane_summary = _trim_summary(panes, ["pane"], counters)
-    windows = (pane_summary
-               .withColumn("e", F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + k)))
-               .groupBy("e", "item_id").agg(F.sum("cnt").alias("cnt")))
-    window_summary = _trim_summary(windows, ["e"], counters)
-    counted = window_summary.select("item_id", F.timestamp_seconds(F.col("e") * slide).alias("window_end"),
-                                    F.col("cnt").cast("bigint").alias("cnt"))
+    views = page_views(events).where(seconds_to_ts(t).isNotNull()).withColumn("pane", floor_div(t, slide))
+    panes = views.groupBy("pane").agg(F.expr(f"approx_top_k_accumulate(item_id, {int(tracked)})").alias("sketch"))
+    windows = (panes.withColumn("e", F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + k)))
+               .groupBy("e").agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch")))
+    leaders = windows.select("e", F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(candidates)})")).alias("top"))
+    counted = leaders.select(F.col("top.item").alias("item_id"), seconds_to_ts(F.col("e") * slide).alias("window_end"),
+                             F.col("top.count").alias("cnt")).where("window_end is not null")
     return ranked_counts(counted, "item_id", n)
 
 

@@ -201,9 +201,9 @@ def test_approximate_top_items_within_bounds(spark, data_root):
     counts: dict = {}
     for r in traffic.item_view_counts(events).collect():
         counts.setdefault(r.window_end, {})[r.item_id] = r.cnt
-    # Few counters, so that the summaries really drop items.
+    # A sketch too small for all items of a window.
     got: dict = {}
-    for r in traffic.hot_items_approx(events, counters=20).collect():
+    for r in traffic.hot_items_approx(events, tracked=96).collect():
         got.setdefault(r.window_end, []).append((r.rank, r.item_id, r.cnt))
     assert got.keys() == counts.keys()
     for w, exact in counts.items():

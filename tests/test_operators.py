@@ -6,10 +6,11 @@ Block sizes are set tiny so that every scan crosses many block edges.
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import ordered, windows
+from shoplens.operators import ordered, traffic, windows
 from shoplens.operators.matching import band_join
 
 
@@ -110,3 +111,23 @@ def test_one_stray_value_does_not_crowd_the_blocks(spark):
     blocks = ordered.plan_blocks(df, "t", rows_per_block=10_000)
     fullest = df.groupBy(blocks.of("t").alias("b")).count().agg(F.max("count")).first()[0]
     assert fullest < 12_000
+
+
+def test_approximate_hot_items_keep_their_error_bound_with_many_items(spark):
+    # Six leaders among more items than a sketch tracks.
+    rng = random.Random(8)
+    items = [i for i in range(6) for _ in range(6000 - 900 * i)] + [rng.randrange(100, 60_000) for _ in range(120_000)]
+    rng.shuffle(items)
+    rows = spark.createDataFrame([(i, 1_772_409_600 + rng.randrange(3600)) for i in items], "item_id long, epoch_s long")
+    events = rows.withColumn("behavior", F.lit("pv"))
+    found = traffic.hot_items_approx(events).collect()
+    exact = {(r.window_end, r.item_id): r.cnt for r in traffic.item_view_counts(events).collect()}
+    totals, ranked = Counter(), {}
+    for (end, _), cnt in exact.items():
+        totals[end] += cnt
+        ranked.setdefault(end, []).append(cnt)
+    for row in found:
+        n, true = totals[row.window_end], exact[row.window_end, row.item_id]
+        assert abs(row.cnt - true) <= 0.001 * n
+        assert true >= sorted(ranked[row.window_end])[-5] - 0.002 * n
+    assert Counter(r.window_end for r in found) == dict.fromkeys(totals, 5)
