@@ -631,8 +631,10 @@ class PaymentReconciliation:
     seconds; it is found when its later row arrives, as the earlier one is
     still held. A payment is held until the clock passes ``pay + after +
     grace``, a receipt until ``receipt + before + grace``; one that matched
-    nothing then goes to its unmatched output. No row is dropped as late, but
-    a row arriving after its partner left the state is reported unmatched.
+    nothing then goes to its unmatched output. What is no longer held stays in
+    stored tables, of which a batch reads only the times around its own rows:
+    however late a partner comes, the pair is output and the reports that it
+    disproves are withdrawn.
     """
 
     name = "payments"
@@ -654,13 +656,27 @@ class PaymentReconciliation:
         old_p = self.tables.previous("pays", batch_id, self.PAYS)
         old_r = self.tables.previous("receipts", batch_id, self.RECS)
         all_p, all_r = old_p.unionByName(new_p), old_r.unionByName(new_r)
+        times = new_p.select(F.col("pay_t").alias("t")).unionByName(new_r.select(F.col("receipt_t").alias("t")))
+        low, high = times.agg(F.min("t"), F.max("t")).first()
+
+        def past(name: str, schema: StructType, t: str) -> DataFrame:
+            near = self.tables.earlier(name, batch_id, schema).drop("batch_id")
+            reach = self.before + self.after
+            return near.where(F.lit(False) if low is None else F.col(t).between(low - reach, high + reach))
+
+        past_p, past_r = past("past_pays", self.PAYS, "pay_t"), past("past_receipts", self.RECS, "receipt_t")
 
         def pairs(p: DataFrame, r: DataFrame) -> DataFrame:
             return matching.band_join(p.drop("hit"), r.drop("hit"), ["tx_id"], ["r_tx_id"], "pay_t", "receipt_t",
                                       -self.before, self.after)
 
-        found = (pairs(new_p, all_r).unionByName(pairs(old_p, new_r))).persist()
+        found = (pairs(new_p, all_r.unionByName(past_r)).unionByName(pairs(old_p.unionByName(past_p), new_r))).persist()
         self.tables.emit(self.name, batch_id, pay._pairs(found).withColumn("outcome", F.lit(pay.MATCHED)))
+        disproved = past_p.where(~F.col("hit")).select("pay_seq", F.lit(None).cast("long").alias("receipt_seq")).join(
+            found.select("pay_seq"), "pay_seq", "left_semi").unionByName(
+            past_r.where(~F.col("hit")).select("receipt_seq", F.lit(None).cast("long").alias("pay_seq")).join(
+                found.select("receipt_seq"), "receipt_seq", "left_semi"))
+        self.tables.emit(f"{self.name}_withdrawn", batch_id, disproved)
         hit_p = found.select("pay_seq").distinct().withColumn("_h", F.lit(True))
         hit_r = found.select("receipt_seq").distinct().withColumn("_h", F.lit(True))
         all_p = (all_p.join(hit_p, "pay_seq", "left")
@@ -668,7 +684,6 @@ class PaymentReconciliation:
         all_r = (all_r.join(hit_r, "receipt_seq", "left")
                  .withColumn("hit", F.col("hit") | F.coalesce("_h", F.lit(False))).drop("_h"))
         carried = carried_clock(self.tables, "clock", batch_id)
-        times = new_p.select(F.col("pay_t").alias("t")).unionByName(new_r.select(F.col("receipt_t").alias("t")))
         clock = save_clock(self.tables, "clock", batch_id, times, "t", carried)
         p_due = (F.col("pay_t") + F.lit(self.after + self.grace) <= F.lit(clock)) if clock is not None \
             else F.lit(False)
@@ -684,6 +699,8 @@ class PaymentReconciliation:
                          .withColumn("outcome", F.lit(pay.UNMATCHED_RECEIPT)))
         self.tables.save("pays", batch_id, all_p.where(~p_due))
         self.tables.save("receipts", batch_id, all_r.where(~r_due))
+        self.tables.emit("past_pays", batch_id, all_p.where(p_due))
+        self.tables.emit("past_receipts", batch_id, all_r.where(r_due))
         found.unpersist()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -698,10 +715,17 @@ class PaymentReconciliation:
 
     def result(self) -> DataFrame:
         out = self.tables.output(self.name, self.OUT)
-        for side in ("unmatched_pays", "unmatched_receipts"):
-            out = out.unionByName(self.tables.output(f"{self.name}_{side}", self.OUT))
+        withdrawn = self.withdrawn()
+        for side, seq in (("unmatched_pays", "pay_seq"), ("unmatched_receipts", "receipt_seq")):
+            reported = self.tables.output(f"{self.name}_{side}", self.OUT)
+            out = out.unionByName(reported.join(withdrawn.select(seq), seq, "left_anti").select(out.columns))
         rest_p = self.tables.latest("pays", self.PAYS).where(~F.col("hit"))
         rest_r = self.tables.latest("receipts", self.RECS).where(~F.col("hit"))
         return (out.drop("batch_id")
                 .unionByName(pay._unmatched_pays(rest_p).withColumn("outcome", F.lit(pay.UNMATCHED_PAY)))
                 .unionByName(pay._unmatched_receipts(rest_r).withColumn("outcome", F.lit(pay.UNMATCHED_RECEIPT))))
+
+    def withdrawn(self) -> DataFrame:
+        """Reports of a payment or receipt as unmatched that a late partner disproved."""
+        return self.tables.output(f"{self.name}_withdrawn", _schema(
+            ("pay_seq", LongType()), ("receipt_seq", LongType()))).drop("batch_id")

@@ -9,6 +9,7 @@ from compare import compare, diff, duck, rows_of_spark, rows_of_sql
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shoplens.operators import payments as pay
 from shoplens.plans import orders, streams
 from shoplens.streaming import jobs
 from shoplens.streaming.microbatch import StateTables
@@ -103,3 +104,19 @@ def test_late_page_requests_have_their_own_output(spark, tmp_path):
     job.process(spark.createDataFrame(rows, "seq long, line string"), 0)
     assert [r.url for r in job.late_rows().collect()] == ["/late"]
     assert {r.url for r in job.updates().collect()} == {"/a", "/b"}
+
+
+def test_a_partner_two_hours_late_withdraws_the_reports(spark, tmp_path):
+    job = jobs.PaymentReconciliation(StateTables(spark, str(tmp_path)))
+    t = 1772409600
+    orders = lambda rows: spark.createDataFrame(
+        rows, "seq long, order_id long, event_type string, tx_id string, epoch_s long")
+    receipts = lambda rows: spark.createDataFrame(rows, "seq long, tx_id string, pay_channel string, epoch_s long")
+    steps = [([(1, 1, "pay", "a", t), (2, 2, "pay", "b", t)], [(3, "c", "qq", t + 1)]),
+             ([(4, 3, "pay", "d", t + 7200)], []), ([], [(5, "a", "qq", t + 2), (6, "a", "qq", t + 3)]),
+             ([(7, 4, "pay", "c", t)], [(8, "a", "qq", t + 4)])]
+    for batch, (new_orders, new_receipts) in enumerate(steps):
+        job.process_both(orders(new_orders), receipts(new_receipts), batch)
+    everything = pay.reconcile(orders([x for o, _ in steps for x in o]), receipts([x for _, r in steps for x in r]))
+    assert rows_of_spark(job.result()) == rows_of_spark(everything)
+    assert {(r.pay_seq, r.receipt_seq) for r in job.withdrawn().distinct().collect()} == {(1, None), (None, 3)}
