@@ -15,6 +15,7 @@ Layout:
 * ``plans``      - the named jobs: each reads the shop tables from a folder and
   returns its result DataFrame.
 * ``streaming``  - Structured Streaming forms of the jobs.
+* ``llm``        - operators that prepare text corpora as training data.
 """
 
 __version__ = "0.1.0"
