@@ -26,7 +26,7 @@ from shoplens.llm.staging import Staging
 from shoplens.llm.words import ALPHANUMERIC, cut_words, slices, text_of_word
 
 #: A shard closes at so many words.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_500_000
 #: Queries sent to all shards at once, at most.
 QUERY_BLOCK = 4096
 #: Terms in more than this share of a shard's documents are frequent.
@@ -107,7 +107,7 @@ def _index(docs: DataFrame) -> DataFrame:
 
     def build(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids, sizes, codes = (np.concatenate(x) for x in zip(*parts))
-        owner = np.repeat(np.arange(len(ids)), sizes)
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         order = np.lexsort((owner, codes))
         codes, owner = codes[order], owner[order]
         new = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])))
