@@ -15,6 +15,11 @@ neighbours that aren't joined yet: a short code of every shingle, carried along
 signature, bounds from above what two sets have in common, and only pairs that could pass
 are listed and confirmed. So neither a group's own pairs nor the many texts that are almost
 similar enough to a large group are ever written out.
+
+In a region of more than ``reach`` documents two that belong together may still not have
+met. Those that aren't joined by then are compared by their rarest shingles: sorted from
+rare to frequent, two sets that are similar enough have a common shingle near the start of
+both. What thousands of texts share, such as a template, comes last and pairs none of them.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.components import components
 from shoplens.llm.staging import Staging
 from shoplens.llm.texts import map_texts
-from shoplens.llm.words import NON_SPACE, Words, cut_words, mix, window_codes
+from shoplens.llm.words import NON_SPACE, Words, cut_words, mix, slices, window_codes
 
 #: Signature: so many smallest hashes, one byte each.
 VALUES = 256
@@ -107,6 +112,15 @@ def _regions(signed: DataFrame) -> DataFrame:
     return signed.select("doc_id", "signature").mapInArrow(compute, "region long, tree int, doc_id long")
 
 
+def _possible(own: np.ndarray, own_size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets could be similar enough, judged by marks: each common shingle has a common mark."""
+    seen = np.zeros(1 << 16, np.int64)
+    seen[own] = 1
+    common = np.add.reduceat(seen[np.concatenate(others)], np.cumsum(sizes) - sizes)
+    common = np.minimum(common, np.minimum(sizes, own_size))
+    return 100 * common >= percent * (own_size + sizes - common)
+
+
 def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -> DataFrame:
     """(a, b, alike) of documents that meet in a sorted order and look similar enough.
 
@@ -117,14 +131,6 @@ def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -
     share = percent / 100
     least = VALUES * (share - DEVIATIONS * np.sqrt(share * (1 - share) / VALUES))
 
-    def possible(own: np.ndarray, own_size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Whether sets could be similar enough, judged by marks: each common shingle has a common mark."""
-        seen = np.zeros(1 << 16, np.int64)
-        seen[own] = 1
-        common = np.add.reduceat(seen[np.concatenate(others)], np.cumsum(sizes) - sizes)
-        common = np.minimum(common, np.minimum(sizes, own_size))
-        return 100 * common >= percent * (own_size + sizes - common)
-
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[np.ndarray, ...] | None = None
         for batch in batches:
@@ -154,7 +160,7 @@ def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -
                     alike[component[low:i] == component[i]] = 0
                     at = np.flatnonzero(alike >= least)
                     if len(at):
-                        at = at[possible(marks[i], size[i], marks[low:i][at], size[low:i][at])]
+                        at = at[_possible(marks[i], size[i], marks[low:i][at], size[low:i][at], percent)]
                 else:
                     at = np.unique([alike.argmax(), len(alike) - 1])
                     at = at[alike[at] >= least]
@@ -174,6 +180,91 @@ def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -
         pair, "a long, b long, alike int").groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
+def _mark_counts(marked: DataFrame) -> np.ndarray:
+    """How many shingles of all sets have each mark."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            total += np.bincount(np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint16), minlength=len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["mark", "n"])
+
+    counted = marked.select("marks").coalesce(8).mapInArrow(count, "mark long, n long").groupBy("mark").agg(F.sum("n"))
+    counts = np.zeros(1 << 16, np.int64)
+    for mark, n in counted.collect():
+        counts[mark] = n
+    return counts
+
+
+def _rare_pairs(marked: DataFrame, docs: DataFrame, size: int, percent: int, staging: Staging) -> DataFrame:
+    """(a, b) of all documents of different components that could be similar enough.
+
+    ``marked`` has doc_id, component and marks. The common shingles of two sets all come
+    after the first of them, so its places in both sets bound how many there are.
+    """
+    counts = _mark_counts(marked)
+
+    def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                sets = shingle_sets(cut_words(rows["text"], NON_SPACE), size)
+                sizes = np.array([len(s) for s in sets], np.int64)
+                heads = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+                first = [s[np.lexsort((s, counts[mix(s) >> np.uint64(48)]))[:n]] for s, n in zip(sets, heads.tolist())]
+                if heads.sum():
+                    owner = np.repeat(np.arange(len(sets)), heads)
+                    place = np.arange(len(owner)) - np.repeat(np.cumsum(heads) - heads, heads)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(first).view(np.int64)), pa.array(place), pa.array(sizes[owner]),
+                         rows["doc_id"].take(pa.array(owner)), rows["component"].take(pa.array(owner))],
+                        ["shingle", "place", "n_shingles", "doc_id", "component"])
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            shingle = batch["shingle"].to_numpy()
+            ends = np.flatnonzero(shingle[1:] != shingle[:-1]) + 1
+            begins = [0, *ends.tolist()]
+            for begin, end in zip(begins, [*begins[1:], len(shingle)]):
+                if held and end > begin and held[-1]["shingle"][0].as_py() != shingle[begin]:
+                    yield from compare(held)
+                    held = []
+                if end > begin:
+                    held.append(batch.slice(begin, end - begin))
+        if held:
+            yield from compare(held)
+
+    def compare(group: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, size, doc, component = (np.concatenate([part[c].to_numpy() for part in group])
+                                       for c in ("place", "n_shingles", "doc_id", "component"))
+        marks = np.empty(len(doc), object)
+        marks[:] = [np.frombuffer(x.as_buffer(), np.uint16) for part in group for x in part["marks"]]
+        left = size - place
+        for i in range(1, len(doc)):
+            low = int(np.searchsorted(size[:i], -(-percent * size[i] // 100)))
+            most = np.minimum(left[low:i], left[i])
+            at = low + np.flatnonzero((component[low:i] != component[i])
+                                      & ((100 + percent) * most >= percent * (size[low:i] + size[i])))
+            if len(at):
+                at = at[_possible(marks[i], size[i], marks[at], size[at], percent)]
+            if len(at):
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(doc[at], doc[i])),
+                                                  pa.array(np.minimum(doc[at], doc[i]))], ["a", "b"])
+
+    texts = docs.join(marked.select("doc_id", "component"), "doc_id")
+    heads = staging.keep(texts.select("doc_id", "component", "text").mapInArrow(
+        rarest, "shingle long, place long, n_shingles long, doc_id long, component long"), "heads")
+    kinds = heads.groupBy("shingle", "place", "n_shingles").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).alias("k")
+    partner = F.expr(f"""h.shingle = k.shingle and (h.component != k.low or h.component != k.high)
+        and {100 + percent} * least(h.n_shingles - h.place, k.n_shingles - k.place)
+            >= {percent} * (h.n_shingles + k.n_shingles)""")
+    paired = heads.alias("h").join(kinds, partner, "left_semi").join(marked.select("doc_id", "marks"), "doc_id")
+    return paired.select("shingle", "place", "n_shingles", "doc_id", "component", "marks").repartition(
+        "shingle").sortWithinPartitions("shingle", "n_shingles").mapInArrow(pair, "a long, b long").distinct()
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, staging: Staging, name: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
@@ -219,7 +310,8 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, r
         classes.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), "representatives")
 
     regions = _regions(representatives)
-    crowded = staging.keep(regions.groupBy("region").count().where("count > 1").select("region"), "crowded")
+    crowded = staging.keep(regions.groupBy("region").count().where("count > 1").select(
+        "region", (F.col("count") > reach).alias("large")), "crowded")
     members = staging.keep(regions.join(crowded, "region"), "members")
     placed = members.join(representatives, "doc_id")
 
@@ -245,6 +337,21 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, r
         links = links.union(_confirmed(rest, docs, shingle, percent, staging, "second"))
         joined = components(links, staging, "all")
 
+    if not crowded.where("large").isEmpty():
+        inside = members.where("large").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "region", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        split = inside.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+            "low < high").select("region")
+        apart = inside.join(split, "region").select("doc_id", "component").distinct()
+        marked = staging.keep(apart.join(marks, "doc_id"), "apart")
+        texts = staging.keep(docs.join(marked.select("doc_id").hint("shuffle_hash"), "doc_id"), "texts")
+        unmet = staging.keep(_rare_pairs(marked, texts, shingle, percent, staging), "unmet")
+        if not unmet.isEmpty():
+            more = _confirmed(unmet, texts, shingle, percent, staging, "third")
+            if not more.isEmpty():
+                joined = components(links.union(more), staging, "whole")
+        staging.drop("texts", "heads")
+
     owner = classes.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *name, F.coalesce("component", "doc_id").alias("component_id"))
     found = signed.select("doc_id", *name).join(staging.keep(owner, "owners"), name, "left")

@@ -63,6 +63,20 @@ def test_groups_equal_a_comparison_of_all_pairs(documents, size):
     assert found == groups(rows, size, 80)
 
 
+def test_similar_texts_meet_in_a_crowd_that_shares_a_template(documents):
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(120)]
+    own = [[f"own{i}-{k}" for k in range(rng.randrange(19, 23))] for i in range(300)]
+    for i in range(75):
+        own[-1 - i][:6] = own[i][:6]
+    rows = [(i, " ".join(template + words)) for i, words in enumerate(own)]
+    rows += list(enumerate(family(rng, template, 30, 0.05), len(rows)))
+    expected = groups(rows, 1, 80)
+    assert sum(not kept for _, _, kept in expected.values()) > 40
+    found = link_near_duplicates(documents(rows), shingle=1, reach=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
+
+
 def test_rows_without_id_are_kept_and_an_empty_table_gives_none(documents):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (2, "A b c d e f"), (2, "A b c d e f")]
     found = sorted((r.doc_id is None, r.doc_id or 0, r.component_id, r.kept)
