@@ -173,7 +173,7 @@ def _candidates(members: DataFrame, percent: int, reach: int, remaining: bool) -
             held = tuple(x[max(int(begins[-1]), len(region) - reach):] for x in now)
 
     key = F.expr(f"substring(signature, tree * {TREE_VALUES} + {REGION_VALUES + 1}, {TREE_VALUES - REGION_VALUES})")
-    ordered = members.withColumn("key", key).repartitionByRange("region", "key").sortWithinPartitions(
+    ordered = members.withColumn("key", key).repartitionByRange("region", F.when(F.col("large"), F.col("key"))).sortWithinPartitions(
         "region", "key", "doc_id")
     columns = ["region", "doc_id", "n_shingles", "component", "signature", *["marks"] * remaining]
     return ordered.select(*columns).mapInArrow(

@@ -77,6 +77,22 @@ def test_similar_texts_meet_in_a_crowd_that_shares_a_template(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
 
 
+def test_groups_do_not_depend_on_the_number_of_partitions(spark, documents):
+    texts = [" ".join(text) for i in (2, 38, 50, 90, 116, 146, 171, 191) for base in [[f"b{i}-{k}" for k in range(90)]]
+             for text in (base + [f"x{i}-{k}" for k in range(11)], base + [f"y{i}-{k}" for k in range(11)])]
+    rows = list(enumerate(texts))
+    settings = {"spark.sql.shuffle.partitions": "150", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = link_near_duplicates(documents(rows), shingle=1).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups(rows, 1, 80)
+
+
 def test_rows_without_id_are_kept_and_an_empty_table_gives_none(documents):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (2, "A b c d e f"), (2, "A b c d e f")]
     found = sorted((r.doc_id is None, r.doc_id or 0, r.component_id, r.kept)
