@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language, neardup, packing, quality, search, sharding, substrings, tokencount, tokenfile
+from shoplens.llm import (
+    decontamination, language, neardup, packing, quality, search, sharding, simhash, substrings, tokencount, tokenfile,
+)
 from shoplens.llm.staging import Staging
 from shoplens.llm.tokens import tokenizer_path
 from shoplens.sources.tables import load
@@ -97,3 +99,8 @@ def similar_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     queries = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
     return search.search(docs, queries, k)
+
+
+def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash.link_fingerprints(load(spark, tables_dir, "documents"))
