@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import millis_to_ts, utc_date_with_offset
-from shoplens.operators.caps import blacklist, capped
+from shoplens.operators.caps import CLICK_WARNING, blacklist, capped, number_first
 from shoplens.operators.ordered import prior_max
 from shoplens.operators.ranking import ranked_counts
 from shoplens.operators.windows import DAY, HOUR, MINUTE, floor_div, sliding_counts
@@ -56,6 +56,22 @@ def install_attribution(actions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("installs"), F.count_distinct("user_id").alias("users"))
 
 
+def shared_visitors(actions: DataFrame, log_entries: int = 17) -> DataFrame:
+    """day, channel_a, channel_b, shared, reached: users that two channels both reach, and that either does.
+
+    Uninstalls, a NULL channel and times that no timestamp can hold are left out. A channel's users of a day are a
+    theta sketch of at most 2 ** ``log_entries`` hashes, exact below that and then within about 0.3 % of what the
+    two channels reach. Only sketches, one per channel and day, meet each other.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div("epoch_ms", DAY * MS).cast("int"))
+    sketches = without_uninstalls(actions).where(F.col("channel").isNotNull() & millis_to_ts("epoch_ms").isNotNull()).groupBy(
+        day.alias("day"), "channel").agg(F.theta_sketch_agg("user_id", log_entries).alias("users"))
+    a, b = (sketches.select("day", F.col("channel").alias(f"channel_{x}"), F.col("users").alias(x)) for x in "ab")
+    return a.join(b, "day").where("channel_a < channel_b").select(
+        "day", "channel_a", "channel_b", F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared"),
+        F.theta_sketch_estimate(F.theta_union("a", "b", log_entries)).alias("reached"))
+
+
 def click_day(clicks: DataFrame, utc_offset: int = UTC_PLUS_8) -> DataFrame:
     """Add ``day``: the calendar date of the click at a fixed UTC offset."""
     return clicks.withColumn("day", utc_date_with_offset(F.col("epoch_s"), utc_offset))
@@ -86,6 +102,18 @@ def province_counts(passing: DataFrame, size: int = HOUR, slide: int = 5 * MINUT
     return sliding_counts(passing, ["province"], "epoch_s", size, slide)
 
 
+def province_counts_and_warnings(clicks: DataFrame, limit: int = 100) -> DataFrame:
+    """The counts of capped clicks and the warnings of who went over the cap, from one numbering of the clicks.
+
+    Output: ``province, window_end, cnt`` of the counts and ``user_id, ad_id, warning_msg, seq`` of the
+    warnings; each leaves the other's columns NULL.
+    """
+    numbered = number_first(clicks, ("user_id", "ad_id"), "seq", limit + 1)
+    warnings = numbered.where(F.col("click_no") > limit).select(
+        "user_id", "ad_id", F.lit(CLICK_WARNING.format(limit=limit)).alias("warning_msg"), "seq")
+    return province_counts(numbered.where(F.col("click_no") <= limit)).unionByName(warnings, allowMissingColumns=True)
+
+
 def province_ranking(passing: DataFrame, n: int = 3, size: int = HOUR, slide: int = 5 * MINUTE) -> DataFrame:
     """Top ``n`` provinces per window: ``window_end, rank, province, cnt``."""
     return ranked_counts(province_counts(passing, size, slide), "province", n)

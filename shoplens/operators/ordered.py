@@ -25,6 +25,8 @@ from shoplens.operators.windows import floor_div
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
 # Share of the rows at either end whose values don't stretch the blocks.
 TAIL = 0.001
+# Blocks lie between these values, so that their widths fit 64 bits.
+FARTHEST = 2**61
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def plan_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROW
     ends, n = df.agg(F.percentile_approx(order_col, [TAIL, 1 - TAIL], int(10 / TAIL)), F.count(F.lit(1))).first()
     if not ends:
         return Blocks(0, 1, 1)
-    lo, hi = ends
+    lo, hi = (max(-FARTHEST, min(FARTHEST, end)) for end in ends)
     blocks = max(1, math.ceil(n / max(1, rows_per_block)))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
     return Blocks(int(lo), int(width), math.ceil((hi - lo + 1) / width))
@@ -89,6 +91,22 @@ def prior_max(df: DataFrame, order_cols: str | Sequence[str], value_col: str, ou
             .drop("_blk", "_within", "_before"))
 
 
+def prior_sum(df: DataFrame, order_col: str, value_col: str, out: str = "prior_sum",
+              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocks: Blocks | None = None,
+              keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: the sum of ``value_col``, whole numbers, over rows of the same key earlier in order (first: 0)."""
+    blocks = blocks or plan_blocks(df, order_col, rows_per_block)
+    tagged = df.withColumn("_blk", blocks.of(order_col))
+    earlier = Window.unboundedPreceding, -1
+    per_block = tagged.groupBy(*keys, "_blk").agg(F.sum(value_col).alias("_sum"))
+    offsets = per_block.select(
+        *keys, "_blk", F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_blk").rowsBetween(*earlier)).alias("_before"))
+    within = F.sum(value_col).over(Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(*earlier))
+    return (tagged.withColumn("_within", within).join(offsets, [*keys, "_blk"])
+            .withColumn(out, F.coalesce("_within", F.lit(0)) + F.coalesce("_before", F.lit(0)))
+            .drop("_blk", "_within", "_before"))
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                   carry_cols: Sequence[str], depth: int = 1, block_col: str | None = None,
                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, prefix: str = "prev") -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ends_with_any
 from shoplens.operators.ordered import DEFAULT_ROWS_PER_BLOCK, Blocks, prior_max
 from shoplens.operators.ranking import ranked_counts, text_report
-from shoplens.operators.windows import MINUTE, floor_div, last_window, sliding_counts
+from shoplens.operators.windows import DAY, MINUTE, floor_div, last_window, sliding_counts
 
 STATIC_SUFFIXES = (".css", ".js", ".png", ".ico")  # static files left out of page rankings
 PAGE_SIZE = 10 * MINUTE
@@ -93,3 +94,50 @@ def late_requests(requests: DataFrame, size: int = PAGE_SIZE, slide: int = PAGE_
     late = page_requests(seen).where(F.col("m").isNotNull()
                                      & (last_end + F.lit(delay + lateness) <= F.col("m")))
     return late.select("seq", "ip", "user_id", "ts", "method", "url")
+
+
+def branch_requests(requests: DataFrame) -> DataFrame:
+    """day, branch, requests: how many requests (url, ts) lie in each branch of the site.
+
+    A request lies in its page, the url up to the first '?', and in every beginning of it that ends in '/'.
+    Requests are counted per page before pages are split up.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div(F.unix_seconds("ts"), DAY).cast("int"))
+    per_page = requests.groupBy(day.alias("day"), F.substring_index("url", "?", 1).alias("page")).agg(F.count("*").alias("n"))
+    page = F.col("page")
+    slashes = F.length(page) - F.length(F.replace(page, F.lit("/"), F.lit("")))
+    above = F.when(slashes > 0, F.transform(
+        F.sequence(F.lit(1), slashes), lambda i: F.concat(F.call_function("substring_index", page, F.lit("/"), i), F.lit("/"))))
+    branches = F.array_distinct(F.concat(F.array(page), F.coalesce(above, F.array().cast("array<string>"))))
+    return per_page.select("day", "n", F.explode(branches).alias("branch")).groupBy("day", "branch").agg(
+        F.sum("n").alias("requests"))
+
+
+def _own_requests(found: pd.DataFrame, percent: float) -> pd.DataFrame:
+    """The hot ones among the branches of one day, from the longest to the shortest."""
+    own = dict(zip(found["branch"], found["requests"].astype(int)))
+    hot = []
+    for branch in sorted(own, key=len, reverse=True):
+        if 100 * own[branch] >= percent * int(found["total"].iloc[0]):
+            hot.append(branch)
+            end = branch.find("/") + 1
+            while 0 < end < len(branch):  # what lies in a hot branch no longer counts for those above
+                own[branch[:end]] -= own[branch]
+                end = branch.find("/", end) + 1
+    return found[found["branch"].isin(hot)].assign(own_requests=lambda x: x["branch"].map(own))[
+        ["day", "branch", "requests", "own_requests"]]
+
+
+def hot_branches(requests: DataFrame, percent: float = 1) -> DataFrame:
+    """day, branch, requests, own_requests of the branches that draw ``percent`` of a day's requests by themselves.
+
+    A branch's own requests are those that lie in no longer hot branch. Only branches that hold ``percent`` of the
+    requests at all can be hot. A day has at most 100 / ``percent`` of them side by side, so judging them
+    is little work however many requests there are.
+    """
+    counted = branch_requests(requests)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div(F.unix_seconds("ts"), DAY).cast("int"))
+    totals = requests.groupBy(day.alias("day")).agg(F.count("*").alias("total"))
+    large = counted.join(totals, "day").where(100 * F.col("requests") >= percent * F.col("total"))
+    return large.groupBy("day").applyInPandas(
+        lambda found: _own_requests(found, percent), "day date, branch string, requests bigint, own_requests bigint")

@@ -2,7 +2,8 @@
 
 Payments are order events with a non-empty transaction id, whatever their
 type; receipts are all receipt rows. Both sides keep their arrival number as
-``pay_seq`` / ``receipt_seq`` and their time in epoch seconds.
+``pay_seq`` / ``receipt_seq`` and their time in epoch seconds. Rows whose time no
+timestamp can hold take no part.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import seconds_to_ts
 from shoplens.operators.matching import band_join
-from shoplens.operators.windows import HOUR, tumbling_end
+from shoplens.operators.windows import HOUR, MINUTE, first_window, tumbling_end
 
 MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatched_receipt"
 PAIR_COLUMNS = ["pay_seq", "receipt_seq", "tx_id", "order_id", "pay_ts", "receipt_ts", "pay_channel"]
@@ -19,14 +21,15 @@ PAIR_COLUMNS = ["pay_seq", "receipt_seq", "tx_id", "order_id", "pay_ts", "receip
 
 def payments(orders: DataFrame) -> DataFrame:
     """Order events carrying a transaction id: ``pay_seq, order_id, tx_id, pay_t``."""
-    return (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+    return (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & seconds_to_ts("epoch_s").isNotNull())
             .select(F.col("seq").alias("pay_seq"), "order_id", "tx_id", F.col("epoch_s").alias("pay_t")))
 
 
 def receipt_rows(receipts: DataFrame) -> DataFrame:
     """Receipts as ``receipt_seq, r_tx_id, pay_channel, receipt_t``."""
-    return receipts.select(F.col("seq").alias("receipt_seq"), F.col("tx_id").alias("r_tx_id"),
-                           "pay_channel", F.col("epoch_s").alias("receipt_t"))
+    return receipts.where(seconds_to_ts("epoch_s").isNotNull()).select(
+        F.col("seq").alias("receipt_seq"), F.col("tx_id").alias("r_tx_id"), "pay_channel",
+        F.col("epoch_s").alias("receipt_t"))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -95,3 +98,24 @@ def hourly_matching(reconciled: DataFrame, size: int = HOUR) -> DataFrame:
     t = F.unix_seconds(F.coalesce("pay_ts", "receipt_ts"))
     return (reconciled.groupBy(tumbling_end(t, size).alias("window_end"), "outcome")
             .agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def delay_percentiles(orders: DataFrame, receipts: DataFrame, size: int = HOUR, slide: int = 5 * MINUTE,
+                      k: int = 4096) -> DataFrame:
+    """pay_channel, window_end, pairs, median_s, p99_s: how long after the payment receipts come.
+
+    Every payment and receipt of one tx id are a pair, in the windows that hold the receipt's time. Delays are
+    gathered in quantile sketches of bounded size, one per channel and ``slide``, and those of a window are
+    merged; the rank of a percentile is off by about 0.1 %.
+    """
+    pays, recs = payments(orders), receipt_rows(receipts)
+    panes = pays.join(recs, pays["tx_id"] == recs["r_tx_id"]).groupBy(
+        "pay_channel", first_window("receipt_t", slide).alias("first")).agg(
+        F.count("*").alias("pairs"), F.kll_sketch_agg_bigint(F.col("receipt_t") - F.col("pay_t"), k).alias("delays"))
+    last = F.col("first") + (size // slide - 1)
+    merged = panes.withColumn("e", F.explode(F.sequence("first", last))).groupBy("pay_channel", "e").agg(
+        F.sum("pairs").alias("pairs"), F.kll_merge_agg_bigint("delays", k).alias("delays"))
+    return merged.select(
+        "pay_channel", seconds_to_ts(F.col("e") * slide).alias("window_end"), "pairs",
+        F.kll_sketch_get_quantile_bigint("delays", F.lit(0.5)).alias("median_s"),
+        F.kll_sketch_get_quantile_bigint("delays", F.lit(0.99)).alias("p99_s")).where(F.col("window_end").isNotNull())

@@ -6,9 +6,10 @@ Login rows carry ``seq, user_id, ip, login_state, epoch_s``; order rows carry
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import seconds_to_ts
 from shoplens.operators.ordered import DEFAULT_ROWS_PER_BLOCK, with_previous
 from shoplens.operators.windows import HOUR, tumbling_end
 
@@ -20,6 +21,12 @@ PAYED_NO_CREATE = "payed but not found create log"
 TIMEOUT = "timeout"
 
 
+def _seconds_between(earlier: str, later: str) -> Column:
+    """Signed difference of two times; NULL if no timestamp can hold one of them."""
+    both = seconds_to_ts(earlier).isNotNull() & seconds_to_ts(later).isNotNull()
+    return F.when(both, F.col(later) - F.col(earlier))
+
+
 def login_fail_pairs(logins: DataFrame, within: int = 2,
                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """A fail right after a fail of the same user, in arrival order, at most ``within`` s later.
@@ -31,7 +38,7 @@ def login_fail_pairs(logins: DataFrame, within: int = 2,
     prev = with_previous(logins, ["user_id"], ["seq"], ["login_state", "epoch_s"],
                          rows_per_block=rows_per_block)
     hits = prev.where((F.col("login_state") == FAIL) & (F.col("prev1_login_state") == FAIL)
-                      & (F.col("epoch_s") - F.col("prev1_epoch_s") <= within))
+                      & (_seconds_between("prev1_epoch_s", "epoch_s") <= within))
     return hits.select(
         "seq", "user_id",
         F.timestamp_seconds("prev1_epoch_s").alias("first_fail_time"),
@@ -55,7 +62,7 @@ def login_fail_runs(logins: DataFrame, times: int = 2, within: int = 5,
     all_fail = F.col("login_state") == FAIL
     for j in range(1, times):
         all_fail = all_fail & (F.col(f"prev{j}_login_state") == FAIL)
-    hits = prev.where(all_fail & (F.col("epoch_s") - F.col(f"prev{back}_epoch_s") < within))
+    hits = prev.where(all_fail & (_seconds_between(f"prev{back}_epoch_s", "epoch_s") < within))
     return hits.select(
         F.col(f"prev{back}_seq").alias("first_seq"),
         F.col("seq").alias("last_seq"),

@@ -10,7 +10,7 @@ from shoplens.operators import caps, sequences
 from shoplens.operators import payments as pay
 from shoplens.plans.common import sql_ts, table
 from shoplens.session import new_run_dir
-from shoplens.sources.outputs import read_labelled, write_labelled
+from shoplens.sources.outputs import write_labelled
 
 PAY_WITHIN = 900
 
@@ -45,15 +45,14 @@ def alerts(logins: DataFrame, clicks: DataFrame, orders: DataFrame, receipts: Da
     return feed
 
 
-def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_feed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Failed logins, click fraud, order timeouts, and payments or receipts without a partner.
 
     Each kind is written to its own output in one pass; the feed is all outputs together.
     """
     names = ("login_log", "ad_click_log", "order_log", "receipt_log")
-    path = new_run_dir(spark, "alerts")
-    write_labelled(alerts(*[table(spark, tables_dir, name) for name in names]), "kind", path)
-    return read_labelled(spark, path, "kind").select("kind", "seq", "subject", "alert_ts")
+    found = alerts(*[table(spark, tables_dir, name) for name in names])
+    return write_labelled(found, "kind", path or new_run_dir(spark, "alerts"))
 
 
 ALERT_FEED_SQL = f"""

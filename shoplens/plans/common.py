@@ -11,9 +11,11 @@ names); tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from shoplens.session import new_run_dir
 from shoplens.sources import tables
+from shoplens.sources.outputs import write_labelled
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -25,6 +27,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return tables.load(prepare(spark), tables_dir, name)
 
 
+def store_outputs(rows: DataFrame, label: Column, name: str, path: str | None = None) -> DataFrame:
+    """``rows`` as stored, each in the output that ``label`` names; that is column ``output``.
+
+    Jobs with several outputs take the folder to write these to. Without one it is a new folder, named
+    after the job, below the cluster's shared folder.
+    """
+    return write_labelled(rows.withColumn("output", label), "output", path or new_run_dir(rows.sparkSession, name))
+
+
 # DuckDB fragments. A timestamp from epoch seconds or milliseconds:
 def sql_ts(seconds_expr: str) -> str:
     return f"make_timestamp(({seconds_expr})::BIGINT * 1000000)"

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MAX_EPOCH_SECONDS
 from shoplens.operators import traffic
-from shoplens.plans.common import sql_strict, sql_ts, table
+from shoplens.operators.ranking import text_report
+from shoplens.plans.common import sql_strict, sql_ts, store_outputs, table
 from shoplens.plans.pages import parsed_access_lines
+from shoplens.session import new_run_dir
 from shoplens.sources import lines, topic
+from shoplens.sources.outputs import output, write_table
 
 # --- comma-separated lines -------------------------------------------------------------------
 
@@ -23,34 +26,47 @@ def parsed_lines(spark: SparkSession, tables_dir: str, layout: lines.Layout) ->
     return lines.parse_source_lines(table(spark, tables_dir, "csv_lines"), layout)
 
 
-def _good(spark: SparkSession, tables_dir: str, layout: lines.Layout) -> DataFrame:
-    names = [name for name, _ in layout.fields[:-1]]
-    return lines.good(parsed_lines(spark, tables_dir, layout), ["seq", *names, "ts"])
+def _typed_columns(layout: lines.Layout) -> list[str]:
+    return [*[name for name, _ in layout.fields[:-1]], "ts"]
 
 
-def parse_behavior_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored(spark: SparkSession, tables_dir: str, layout: lines.Layout, path: str | None) -> DataFrame:
+    """The good lines as typed rows, after one pass that writes them and the quarantine.
+
+    Output ``good`` has the typed columns, output ``bad`` seq, source, line and bad_reason; each leaves
+    the other's columns NULL.
+    """
+    parsed, typed = parsed_lines(spark, tables_dir, layout), _typed_columns(layout)
+    is_good = F.col("bad_reason").isNull()
+    rows = parsed.select("seq", "source", *[F.when(is_good, F.col(c)).alias(c) for c in typed],
+                         F.when(~is_good, F.col("line")).alias("line"), "bad_reason")
+    stored = store_outputs(rows, F.when(is_good, "good").otherwise("bad"), layout.name.replace("_", "-"), path)
+    return output(stored, "output", "good").select("seq", *typed)
+
+
+def parse_behavior_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Raw behaviour lines parsed into typed rows (good lines)."""
-    return _good(spark, tables_dir, lines.USER_BEHAVIOR)
+    return _stored(spark, tables_dir, lines.USER_BEHAVIOR, path)
 
 
-def parse_ad_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_ad_click_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Raw ad-click lines parsed into typed rows (good lines)."""
-    return _good(spark, tables_dir, lines.AD_CLICKS)
+    return _stored(spark, tables_dir, lines.AD_CLICKS, path)
 
 
-def parse_login_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_login_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Raw login lines parsed into typed rows (good lines)."""
-    return _good(spark, tables_dir, lines.LOGINS)
+    return _stored(spark, tables_dir, lines.LOGINS, path)
 
 
-def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_order_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Raw order-event lines parsed into typed rows; an empty tx id stays ''."""
-    return _good(spark, tables_dir, lines.ORDERS)
+    return _stored(spark, tables_dir, lines.ORDERS, path)
 
 
-def parse_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_receipt_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Raw payment-receipt lines parsed into typed rows (good lines)."""
-    return _good(spark, tables_dir, lines.RECEIPTS)
+    return _stored(spark, tables_dir, lines.RECEIPTS, path)
 
 
 def input_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +144,18 @@ SELECT topic, "partition", "offset", broker_ts, user_id, item_id, category_id, b
 """
 
 
-def hot_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top five viewed items per hourly window every five minutes, from the behaviour topic."""
-    return traffic.hot_items(topic.good_records(decoded_topic(spark, tables_dir)))
+def hot_items_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Top five viewed items per hourly window every five minutes, from the behaviour topic.
+
+    Writes three tables below ``path``: the ``ranking``, a ``report`` with a text block per window, and the
+    ``quarantine`` of records that don't parse.
+    """
+    path = path or new_run_dir(spark, "hot-items")
+    decoded = decoded_topic(spark, tables_dir)
+    write_table(topic.bad_records(decoded), f"{path}/quarantine")
+    ranking = write_table(traffic.hot_items(topic.good_records(decoded)), f"{path}/ranking")
+    write_table(text_report(ranking, "item_id"), f"{path}/report")
+    return ranking
 
 
 HOT_ITEMS_REPORT_SQL = f"""
@@ -170,7 +195,8 @@ def register_events(df: DataFrame, name: str) -> DataFrame:
 
 def hot_items_sql(spark: SparkSession, tables_dir: str, view: str = "behavior_events", n: int = 5) -> DataFrame:
     """The top-five item ranking from raw behaviour lines, through a view and one SQL statement."""
-    register_events(parse_behavior_lines(spark, tables_dir), view)
+    parsed = parsed_lines(spark, tables_dir, lines.USER_BEHAVIOR)
+    register_events(lines.good(parsed, ["seq", *_typed_columns(lines.USER_BEHAVIOR)]), view)
     return spark.sql(TOP_ITEMS_STATEMENT.format(view=view, n=int(n), last=LAST_WINDOWED_SECOND))
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import marketing
-from shoplens.plans.common import sql_ts, sql_ts_ms, table
+from shoplens.operators import journeys, marketing
+from shoplens.plans.common import sql_ts, sql_ts_ms, store_outputs, table
+from shoplens.sources.outputs import output
 
 
 def actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,9 +89,15 @@ WHERE click_no = 101
 """
 
 
-def province_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Capped ad clicks per province over the last hour, every five minutes."""
-    return marketing.province_counts(marketing.capped_clicks(clicks(spark, tables_dir)))
+def province_ad_clicks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Capped ad clicks per province over the last hour, every five minutes.
+
+    Outputs: ``counts``, which are returned, and the ``warnings`` of users over the cap.
+    """
+    found = marketing.province_counts_and_warnings(clicks(spark, tables_dir))
+    kind = F.when(F.col("cnt").isNotNull(), "counts").otherwise("warnings")
+    stored = store_outputs(found, kind, "province-clicks", path)
+    return output(stored, "output", "counts").select("province", "window_end", "cnt")
 
 
 def _province_counts_sql(passing_sql: str) -> str:
@@ -139,3 +147,13 @@ FROM (
   FROM marketing_actions
 ) WHERE behavior = 'INSTALL' GROUP BY ALL
 """
+
+
+def shared_channel_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated users that each two marketing channels reach both on one day, and that either reaches."""
+    return marketing.shared_visitors(actions(spark, tables_dir))
+
+
+def channel_removal_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App installs that would be lost without each marketing channel, judged by all clicks on the way to them."""
+    return journeys.channel_removal(actions(spark, tables_dir))

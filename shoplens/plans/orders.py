@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import sequences
-from shoplens.plans.common import sql_ts, table
+from shoplens.plans.common import sql_ts, store_outputs, table
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "order_log")
 
 
-def order_pay_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each created order marked as paid within fifteen minutes, or timed out with its deadline."""
-    return sequences.order_pay_timeout(orders(spark, tables_dir))
+def order_pay_timeout(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Each created order marked as paid within fifteen minutes, or timed out with its deadline.
+
+    Outputs: ``paid`` and ``timeout``.
+    """
+    found = sequences.order_pay_timeout(orders(spark, tables_dir))
+    kind = F.when(F.col("result_state") == "payed", "paid").otherwise("timeout")
+    return store_outputs(found, kind, "order-timeouts", path).drop("output")
 
 
 ORDER_PAY_TIMEOUT_SQL = """
@@ -34,9 +40,14 @@ FROM c LEFT JOIN p ON c.order_id = p.order_id
 """
 
 
-def order_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order classified as paid in time, paid late, paid without a create, or never paid."""
-    return sequences.order_outcomes(orders(spark, tables_dir))
+def order_outcomes(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every order classified as paid in time, paid late, paid without a create, or never paid.
+
+    Outputs: ``main`` with orders paid in time, and ``side`` with all others.
+    """
+    found = sequences.order_outcomes(orders(spark, tables_dir))
+    kind = F.when(F.col("result_state") == sequences.PAYED_IN_TIME, "main").otherwise("side")
+    return store_outputs(found, kind, "order-outcomes", path).drop("output")
 
 
 _FIRSTS_SQL = """

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import ordered, pages
-from shoplens.plans.common import sql_ts, table
+from shoplens.plans.common import sql_ts, store_outputs, table
 from shoplens.sources import lines
+from shoplens.sources.outputs import output
 
 
 def parsed_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,9 +25,18 @@ def arrival_blocks(spark: SparkSession, tables_dir: str) -> ordered.Blocks:
     return ordered.plan_blocks(table(spark, tables_dir, "access_lines"), "seq")
 
 
-def parse_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw web-server log lines parsed into typed request rows (good lines only)."""
-    return requests(spark, tables_dir)
+def parse_access_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Raw web-server log lines parsed into typed request rows (good lines only).
+
+    Output ``good`` has the typed columns, output ``bad`` seq, source, line and bad_reason; each leaves
+    the other's columns NULL.
+    """
+    is_good, typed = F.col("bad_reason").isNull(), lines.ACCESS_COLUMNS
+    rows = parsed_access_lines(spark, tables_dir).select(
+        "seq", "source", *[F.when(is_good, F.col(c)).alias(c) for c in typed[1:]],
+        F.when(~is_good, F.col("line")).alias("line"), "bad_reason")
+    stored = store_outputs(rows, F.when(is_good, "good").otherwise("bad"), "access-lines", path)
+    return output(stored, "output", "good").select(*typed)
 
 
 ACCESS_TIME_REGEX = "[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -113,3 +124,8 @@ SELECT window_end,
 FROM ({HOT_PAGES_REPORT_SQL})
 GROUP BY window_end
 """
+
+
+def hot_url_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the branches of the site that draw one percent of its page requests beyond their own busy branches."""
+    return pages.hot_branches(pages.page_requests(requests(spark, tables_dir)))

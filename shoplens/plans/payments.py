@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import payments
-from shoplens.plans.common import sql_ts, table
+from shoplens.plans.common import sql_ts, store_outputs, table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,9 +42,13 @@ FROM ({_PAYS_SQL}) p FULL OUTER JOIN ({_RECS_SQL}) r ON p.tx_id = r.rtx {cond}
 """
 
 
-def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Matched payment-receipt pairs, payments without a receipt and receipts without a payment."""
-    return payments.reconcile(*_inputs(spark, tables_dir))
+def payment_reconciliation(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Matched payment-receipt pairs, payments without a receipt and receipts without a payment.
+
+    Each outcome is an output of its own.
+    """
+    found = payments.reconcile(*_inputs(spark, tables_dir))
+    return store_outputs(found, F.col("outcome"), "payments", path).drop("output")
 
 
 PAYMENT_RECONCILIATION_SQL = _reconcile_sql("AND r.rt - p.pt BETWEEN -3 AND 5")
@@ -67,3 +72,8 @@ SELECT {sql_ts("(epoch(coalesce(pay_ts, receipt_ts))::BIGINT // 3600 + 1) * 3600
        outcome, count(*) AS cnt
 FROM ({PAYMENT_RECONCILIATION_SQL}) GROUP BY ALL
 """
+
+
+def receipt_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 99th percentile of each payment channel's receipt delay over the last hour, every five minutes."""
+    return payments.delay_percentiles(*_inputs(spark, tables_dir))

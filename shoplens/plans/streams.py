@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from shoplens.plans import ingest, pages, payments
 from shoplens.plans.common import table
 from shoplens.session import new_run_dir
-from shoplens.streaming import jobs
+from shoplens.streaming import jobs, stateful
+from shoplens.streaming.daily_items import DailyItemStats
 from shoplens.streaming.replay import feed, replay
 
+#: Parts in which a log goes through Spark's own state, whose micro-batches each cost a few seconds.
+STATEFUL_PARTS = 3
+
 
 def _replay(spark: SparkSession, tables_dir: str, name: str, make_job, order: str = "seq"):
     return replay(table(spark, tables_dir, name), order, make_job, make_job.name)
@@ -71,11 +75,47 @@ def order_outcomes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_reconciliation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both logs replayed as one stream, each row tagged with the log it came from."""
+    return replay(_both_logs(spark, tables_dir), "seq", jobs.PaymentReconciliation, "payments").result()
+
+
+def daily_item_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's daily views, visitors, carts, favourites and purchases, earlier days corrected by late events."""
+    return _replay(spark, tables_dir, "user_behavior", DailyItemStats).result()
+
+
+def _append(log: DataFrame, name: str, make_rows, by: str | None = None) -> DataFrame:
+    """Replay the log through a query that appends to a table, started anew for every part; returns the table."""
+    root = new_run_dir(log.sparkSession, name)
+    path = os.path.join(root, "table")
+    schema = None
+
+    def consume(stream: DataFrame) -> None:
+        nonlocal schema
+        rows = make_rows(stream)
+        schema = rows.schema
+        stateful.append_available(rows, path, os.path.join(root, "checkpoint"), by)
+
+    feed(log, "seq", root, consume, parts=STATEFUL_PARTS)
+    return log.sparkSession.read.schema(schema).parquet(path)
+
+
+def _both_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order events and receipts as one log, each row tagged with the log it came from."""
     orders = table(spark, tables_dir, "order_log").withColumn("source", F.lit("orders"))
     receipts = table(spark, tables_dir, "receipt_log").withColumn("source", F.lit("receipts"))
-    both = orders.unionByName(receipts, allowMissingColumns=True)
-    return replay(both, "seq", jobs.PaymentReconciliation, "payments").result()
+    return orders.unionByName(receipts, allowMissingColumns=True)
+
+
+def payment_interval_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments with the receipts three to five seconds after them, as a join of two streams."""
+    return _append(_both_logs(spark, tables_dir), "payment-pairs", lambda rows: stateful.interval_pairs(
+        rows.where("source = 'orders'"), rows.where("source = 'receipts'")))
+
+
+def daily_click_cap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings of users who click an ad more than 100 times on one day; passing clicks are an output of their own."""
+    return stateful.click_warnings(_append(
+        table(spark, tables_dir, "ad_click_log"), "daily-clicks", stateful.daily_click_cap, by="output"))
 
 
 def behavior_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,3 +250,13 @@ FROM (
 PAYMENT_RECONCILIATION_STREAM_SQL = payments.PAYMENT_RECONCILIATION_SQL
 
 BEHAVIOR_TOPIC_INGEST_SQL = ingest.DECODE_TOPIC_RECORDS_SQL
+
+# All rows of user_behavior, each on the UTC day of its own time.
+DAILY_ITEM_STATS_STREAM_SQL = """
+SELECT item_id, DATE '1970-01-01' + (epoch_s // 86400)::INTEGER AS day,
+       count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS visitors,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts, count(*) FILTER (WHERE behavior = 'fav') AS favs,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys
+FROM user_behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY ALL
+"""

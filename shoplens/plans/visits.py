@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import visits
+from shoplens.operators import baskets, changes, visits
 from shoplens.plans.common import sql_ts, table
 from shoplens.plans.ingest import register_events
+from shoplens.session import new_run_dir
+from shoplens.sources.outputs import write_table
 
 
 def behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +98,14 @@ SELECT {sql_ts("e * 300")} AS window_end, rank::INTEGER AS rank, item_id, cnt, p
   ) WHERE cnt > previous
 ) WHERE rank <= 5
 """
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of items that at least two customers, and one in 2,000, have all bought."""
+    return baskets.bought_together(behavior(spark, tables_dir))
+
+
+def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes at which page views have clearly left their usual level for the hour of day, and since when."""
+    counts = write_table(changes.views_per_minute(behavior(spark, tables_dir)), new_run_dir(spark, "minutes"))
+    return changes.change_points(counts)

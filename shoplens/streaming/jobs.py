@@ -23,6 +23,7 @@ from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from shoplens.functions.columns import millis_to_ts, seconds_to_ts
 from shoplens.operators import caps, matching, pages, sequences, traffic
 from shoplens.operators import payments as pay
 from shoplens.operators.marketing import without_uninstalls
@@ -34,6 +35,16 @@ from shoplens.streaming.microbatch import StateTables, carried_clock, save_clock
 HOUR, FIVE_MIN = 3600, 300
 
 
+def _timed(rows: DataFrame, time: str = "epoch_s", to_ts=seconds_to_ts) -> DataFrame:
+    """Rows with their event time as ``t``. A time that no timestamp can hold is ignored: it moves no clock."""
+    return rows.where(to_ts(time).isNotNull()).withColumn("t", F.col(time))
+
+
+def _with_end(counts: DataFrame, slide: int, to_ts=seconds_to_ts) -> DataFrame:
+    """Counts with the end of window ``e``, less windows whose end no timestamp can hold."""
+    return counts.withColumn("window_end", to_ts(F.col("e") * slide)).where(F.col("window_end").isNotNull())
+
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
 
@@ -97,7 +108,7 @@ class HourlyPageViews:
         self.counts = WindowCounts(tables, self.name, [], [], size, size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        batch = _timed(batch).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -106,7 +117,7 @@ class HourlyPageViews:
         batch.unpersist()
 
     def _shape(self, counts: DataFrame) -> DataFrame:
-        return counts.select(F.timestamp_seconds(F.col("e") * self.size).alias("window_end"), "cnt")
+        return _with_end(counts, self.size).select("window_end", "cnt")
 
     def result(self) -> DataFrame:
         return (self.tables.output(self.name, self.OUT).drop("batch_id")
@@ -126,7 +137,7 @@ class ChannelMarketing:
                                    self.size, self.slide)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("t", F.col("epoch_ms")).persist()
+        batch = _timed(batch, "epoch_ms", millis_to_ts).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -135,8 +146,7 @@ class ChannelMarketing:
         batch.unpersist()
 
     def _shape(self, counts: DataFrame) -> DataFrame:
-        return counts.select("channel", "behavior", F.timestamp_millis(F.col("e") * self.slide).alias("window_end"),
-                             "cnt")
+        return _with_end(counts, self.slide, millis_to_ts).select("channel", "behavior", "window_end", "cnt")
 
     def result(self) -> DataFrame:
         return (self.tables.output(self.name, self.OUT).drop("batch_id")
@@ -176,11 +186,10 @@ class UniqueVisitors:
         self.sets = DistinctPerWindow(tables, self.name, "user_id", LongType(), size)
 
     def _count(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("e").agg(F.count(F.lit(1)).alias("cnt")).select(
-            F.timestamp_seconds(F.col("e") * self.size).alias("window_end"), "cnt")
+        return _with_end(rows.groupBy("e").agg(F.count(F.lit(1)).alias("cnt")), self.size).select("window_end", "cnt")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        batch = _timed(batch).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -207,7 +216,7 @@ class UvBitmap:
         self.sets = DistinctPerWindow(tables, self.name, "offset", LongType(), size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        batch = _timed(batch).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -215,8 +224,8 @@ class UvBitmap:
         touched = views.where(F.col("m").isNull() | ((floor_div("t", self.size) + 1) * self.size > F.col("m")))
         touched_e = touched.select((floor_div("t", self.size) + 1).alias("e")).distinct()
         _, merged = self.sets.step(batch_id, views, clock)
-        fresh = (merged.join(touched_e, "e", "left_semi").groupBy("e").agg(F.count(F.lit(1)).alias("cnt"))
-                 .select(F.timestamp_seconds(F.col("e") * self.size).alias("window_end"), "cnt"))
+        fresh = merged.join(touched_e, "e", "left_semi").groupBy("e").agg(F.count(F.lit(1)).alias("cnt"))
+        fresh = _with_end(fresh, self.size).select("window_end", "cnt")
         self.tables.emit(f"{self.name}_table", batch_id, fresh)
         batch.unpersist()
 
@@ -237,14 +246,12 @@ class HotItems:
         self.counts = WindowCounts(tables, self.name, ["item_id"], [LongType()], size, slide)
 
     def _rank(self, counts: DataFrame) -> DataFrame:
-        shaped = counts.select("item_id", F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"), "cnt")
-        return ranked_counts(shaped, "item_id", self.n)
+        return ranked_counts(_with_end(counts, self.slide), "item_id", self.n)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decoded = topic.decode_records(batch).persist()
         self.tables.emit(f"{self.name}_quarantine", batch_id, topic.bad_records(decoded))
-        good = topic.good_records(decoded).withColumn("t", F.col("epoch_s")).withColumn(
-            "_o", F.unix_micros("broker_ts"))
+        good = _timed(topic.good_records(decoded)).withColumn("_o", F.unix_micros("broker_ts"))
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(good, ["_o", "partition", "offset"], "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, good, "t", carried)
@@ -276,7 +283,7 @@ class ProvinceAdClicks:
         self.counts = WindowCounts(tables, self.name, ["province"], [StringType()], size, slide)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        batch = _timed(batch).persist()
         keys = ["user_id", "ad_id"]
         # Counts only grow, so the largest written one of a key is the current one.
         before = (self.tables.earlier("counters", batch_id, self.COUNTERS).join(batch.select(*keys).distinct(), keys)
@@ -301,7 +308,7 @@ class ProvinceAdClicks:
         batch.unpersist()
 
     def _shape(self, counts: DataFrame) -> DataFrame:
-        return counts.select("province", F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"), "cnt")
+        return _with_end(counts, self.slide).select("province", "window_end", "cnt")
 
     def result(self) -> DataFrame:
         return (self.tables.output(self.name, self.OUT).drop("batch_id")
@@ -364,7 +371,7 @@ class OrderPayTimeout:
                               .alias("result_state"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        batch = _timed(batch).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -439,7 +446,7 @@ class HotPages:
         self.counts = WindowCounts(tables, self.name, ["url"], [StringType()], size, slide, margin=self.margin)
 
     def _shape(self, counts: DataFrame) -> DataFrame:
-        return counts.select("url", F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"), "cnt")
+        return _with_end(counts, self.slide).select("url", "window_end", "cnt")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = lines.parse_access_log(batch).persist()
@@ -497,7 +504,7 @@ class LoginFailPattern:
         return matches.join(fresh, "last_seq", "left_semi"), tagged
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        batch = _timed(batch).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -548,7 +555,7 @@ class TopItemsChangelog:
         self.counts = WindowCounts(tables, self.name, ["item_id"], [LongType()], size, slide)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("t", F.col("epoch_s")).persist()
+        batch = _timed(batch).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -556,10 +563,9 @@ class TopItemsChangelog:
         touched = self.counts.touched(views).persist()
         self.counts.step(batch_id, views, clock)
         merged = self.tables.previous(f"{self.name}_merged", batch_id + 1, self.counts.schema)
-        fresh_counts = merged.join(touched, "e", "left_semi").select(
-            "item_id", F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"), "cnt")
+        fresh_counts = _with_end(merged.join(touched, "e", "left_semi"), self.slide)
         fresh = ranked_counts(fresh_counts, "item_id", self.n)
-        touched_ends = touched.select(F.timestamp_seconds(F.col("e") * self.slide).alias("window_end"))
+        touched_ends = _with_end(touched, self.slide).select("window_end")
         old = self._current(self.tables.earlier("ranking", batch_id, self.RANKS).join(
             touched_ends, "window_end", "left_semi"))
         changes = (old.exceptAll(fresh).withColumn("is_add", F.lit(False))
@@ -601,7 +607,7 @@ class OrderOutcomes:
         self.tables, self.within, self.grace = tables, within, grace
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.where(seconds_to_ts("epoch_s").isNotNull()).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         clock = save_clock(self.tables, "clock", batch_id, batch, "epoch_s", carried)
         done = self.tables.earlier(self.name, batch_id, self.OUT).select("order_id")

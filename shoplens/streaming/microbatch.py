@@ -76,9 +76,16 @@ class StateTables:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
             self._written.remove((name, batch_id))
 
-    def emit(self, name: str, batch_id: int, df: DataFrame) -> None:
-        """Write this batch's rows of output ``name`` (replacing an earlier attempt)."""
-        df.write.mode("overwrite").parquet(os.path.join(self._out_path(name), f"batch_id={batch_id}"))
+    def emit(self, name: str, batch_id: int, df: DataFrame, parts: str | None = None) -> None:
+        """Write this batch's rows of output ``name`` (replacing an earlier attempt).
+
+        With ``parts``, a column of few values, each value's rows get a folder of their own, so that later
+        batches read only those that they need.
+        """
+        writer = df.write.mode("overwrite")
+        if parts:
+            writer = writer.partitionBy(parts)
+        writer.parquet(os.path.join(self._out_path(name), f"batch_id={batch_id}"))
 
     def output(self, name: str, schema: StructType) -> DataFrame:
         """All rows emitted to ``name`` so far, with their ``batch_id``."""
@@ -96,6 +103,16 @@ class StateTables:
         """
         return self.output(name, schema).where(F.col("batch_id") < batch_id)
 
+    @staticmethod
+    def newest(rows: DataFrame, part: str) -> DataFrame:
+        """Of rows with their ``batch_id``, those that the last batch to write a value of ``part`` wrote.
+
+        A table kept this way is corrected by writing the parts that a batch touches; all others stay
+        as they are. Which batch is the last is read from folder names.
+        """
+        last = rows.groupBy(part).agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(last, [part, "batch_id"], "left_semi").drop("batch_id")
+
     def last_batch(self, name: str) -> int | None:
         """Largest batch id with a snapshot of ``name`` (empty snapshots included)."""
         jvm = self.spark.sparkContext._jvm

@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
-from shoplens.operators import marketing, traffic, visits
+from shoplens.operators import marketing, payments, sequences, traffic, visits
 from shoplens.plans import ingest
 from shoplens.sources import lines, topic
+from shoplens.streaming import jobs
+from shoplens.streaming.microbatch import StateTables
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 LAST_SECOND = HIGHEST // 1_000_000
@@ -51,3 +53,40 @@ def test_window_and_visit_jobs_survive_any_time(spark):
     actions = spark.createDataFrame([(i, 1, "CLICK", "qq", t) for i, t in enumerate(TIMES)],
                                     "seq long, user_id long, behavior string, channel string, epoch_ms long")
     assert marketing.marketing_totals(actions).where("cnt > 1").count() == 0
+
+
+ORDER = "seq long, order_id long, event_type string, tx_id string, epoch_s long"
+RECEIPT = "seq long, tx_id string, pay_channel string, epoch_s long"
+LOGIN = "seq long, user_id long, ip string, login_state string, epoch_s long"
+
+
+def test_payments_and_logins_survive_any_time(spark):
+    orders = spark.createDataFrame([(i, i, "pay", "a", t) for i, t in enumerate(TIMES)], ORDER)
+    receipts = spark.createDataFrame([(i, "a", "qq", t) for i, t in enumerate(TIMES)], RECEIPT)
+    matched = payments.reconcile(orders, receipts).where("outcome = 'matched'").select("pay_seq", "receipt_seq")
+    assert {(r.pay_seq, r.receipt_seq) for r in matched.collect()} >= {(5, 5)}
+    logins = [(i, 1, "10.0.0.1", "fail", t) for i, t in enumerate([*TIMES, T0 + 1, HIGHEST, HIGHEST, LOWEST])]
+    logins = spark.createDataFrame(logins, LOGIN)
+    assert {r.seq for r in sequences.login_fail_pairs(logins).select("seq").collect()} == {3, 6}
+    assert {r.last_seq for r in sequences.login_fail_runs(logins).select("last_seq").collect()} == {6}
+
+
+def test_streams_survive_any_time(spark, tmp_path):
+    """A time that no timestamp can hold moves no clock: what comes after it isn't late."""
+    times = [LOWEST, HIGHEST, T0 * 1_000_000, T0, T0 + 60]
+    values = [(f"1,9,3,pv,{t}".encode(), "hotitems", 0, i, dt.datetime(2026, 3, 2)) for i, t in enumerate(times)]
+    records = spark.createDataFrame(values, "value binary, topic string, partition int, offset long, timestamp timestamp")
+    hot = jobs.HotItems(StateTables(spark, str(tmp_path / "items")))
+    hot.process(records, 0)
+    assert {r.cnt for r in hot.result().collect()} == {2}
+    events = spark.createDataFrame([(i, i, 2, 3, "pv", t) for i, t in enumerate(times)],
+                                   "seq long, user_id long, item_id long, category_id int, behavior string, epoch_s long")
+    for kind in (jobs.HourlyPageViews, jobs.UniqueVisitors, jobs.UvBitmap):
+        job = kind(StateTables(spark, str(tmp_path / kind.name)))
+        job.process(events, 0)
+        assert [r.cnt for r in job.result().collect()] == [2]
+    orders = spark.createDataFrame([(i, i, "create", "", t) for i, t in enumerate(times)], ORDER)
+    for kind in (jobs.OrderPayTimeout, jobs.OrderOutcomes):
+        job = kind(StateTables(spark, str(tmp_path / kind.name)))
+        job.process(orders, 0)
+        assert {r.order_id for r in job.result().collect()} == {3, 4}
