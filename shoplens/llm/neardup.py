@@ -43,6 +43,8 @@ VALUES = 256
 TREES, TREE_VALUES, REGION_VALUES = 24, 10, 4
 #: Candidates are less similar by signature than asked for by at most so many deviations.
 DEVIATIONS = 4.5
+#: Documents with one rare shingle that are compared in one task; larger groups are split.
+PORTION = 5000
 
 _rng = np.random.Generator(np.random.PCG64(1))
 _FACTORS = _rng.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -190,7 +192,8 @@ def _mark_counts(marked: DataFrame) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["mark", "n"])
 
-    counted = marked.select("marks").coalesce(8).mapInArrow(count, "mark long, n long").groupBy("mark").agg(F.sum("n"))
+    tasks = max(8, marked.sparkSession.sparkContext.defaultParallelism)  # each hands on a count per mark
+    counted = marked.select("marks").coalesce(tasks).mapInArrow(count, "mark long, n long").groupBy("mark").agg(F.sum("n"))
     counts = np.zeros(1 << 16, np.int64)
     for mark, n in counted.collect():
         counts[mark] = n
@@ -223,11 +226,12 @@ def _rare_pairs(marked: DataFrame, docs: DataFrame, size: int, percent: int, sta
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            shingle = batch["shingle"].to_numpy()
-            ends = np.flatnonzero(shingle[1:] != shingle[:-1]) + 1
+            shingle, part = batch["shingle"].to_numpy(), batch["part"].to_numpy()
+            ends = np.flatnonzero((shingle[1:] != shingle[:-1]) | (part[1:] != part[:-1])) + 1
             begins = [0, *ends.tolist()]
             for begin, end in zip(begins, [*begins[1:], len(shingle)]):
-                if held and end > begin and held[-1]["shingle"][0].as_py() != shingle[begin]:
+                if held and end > begin and (held[-1]["shingle"][0].as_py(), held[-1]["part"][0].as_py()) != (
+                        shingle[begin], part[begin]):
                     yield from compare(held)
                     held = []
                 if end > begin:
@@ -260,9 +264,18 @@ def _rare_pairs(marked: DataFrame, docs: DataFrame, size: int, percent: int, sta
     partner = F.expr(f"""h.shingle = k.shingle and (h.component != k.low or h.component != k.high)
         and {100 + percent} * least(h.n_shingles - h.place, k.n_shingles - k.place)
             >= {percent} * (h.n_shingles + k.n_shingles)""")
-    paired = heads.alias("h").join(kinds, partner, "left_semi").join(marked.select("doc_id", "marks"), "doc_id")
-    return paired.select("shingle", "place", "n_shingles", "doc_id", "component", "marks").repartition(
-        "shingle").sortWithinPartitions("shingle", "n_shingles").mapInArrow(pair, "a long, b long").distinct()
+    partners = staging.keep(heads.alias("h").join(kinds, partner, "left_semi"), "partners")
+    staging.drop("heads")
+    busy = partners.groupBy("shingle").agg(F.ceil(F.count("*") / PORTION).cast("int").alias("portions")).where("portions > 1")
+    part = F.lit(0)
+    if not busy.isEmpty():  # each two portions of a large group are compared on their own
+        own, other = F.pmod(F.xxhash64("doc_id"), F.col("portions")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("portions") - 1))
+        partners = partners.join(busy, "shingle", "left").withColumn("portions", F.coalesce("portions", F.lit(1))).withColumn(
+            "own", own).withColumn("other", other)
+        part = F.least("own", "other") * F.col("portions") + F.greatest("own", "other")
+    paired = partners.withColumn("part", part).join(marked.select("doc_id", "marks"), "doc_id")
+    return paired.select("shingle", "part", "place", "n_shingles", "doc_id", "component", "marks").repartition(
+        "shingle", "part").sortWithinPartitions("shingle", "part", "n_shingles").mapInArrow(pair, "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, staging: Staging, name: str) -> DataFrame:
@@ -324,6 +337,7 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, r
     few = staging.keep(each.withColumn("best", best).withColumn("some", some).where("best = 1 or some <= 2")
                        .select("a", "b").distinct(), "few")
     links = _confirmed(few, docs, shingle, percent, staging, "first")
+    staging.drop("met", "few")
     joined = components(links, staging, "joined")
 
     labelled = placed.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -333,24 +347,32 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, r
     marks = usable.select("doc_id", "marks").dropDuplicates(["doc_id"])
     labelled = labelled.join(split, "region").join(marks, "doc_id")
     rest = staging.keep(_candidates(labelled, percent, reach, remaining=True).select("a", "b"), "rest")
-    if not rest.isEmpty():
-        links = links.union(_confirmed(rest, docs, shingle, percent, staging, "second"))
-        joined = components(links, staging, "all")
+    staging.drop("representatives")
 
-    if not crowded.where("large").isEmpty():
+    def apart(joined: DataFrame) -> DataFrame:
+        """(doc_id, component) of the documents in crowded regions that aren't one component."""
         inside = members.where("large").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "region", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         split = inside.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
             "low < high").select("region")
-        apart = inside.join(split, "region").select("doc_id", "component").distinct()
-        marked = staging.keep(apart.join(marks, "doc_id"), "apart")
-        texts = staging.keep(docs.join(marked.select("doc_id").hint("shuffle_hash"), "doc_id"), "texts")
+        return inside.join(split, "region").select("doc_id", "component").distinct()
+
+    texts, is_crowded = docs, not crowded.where("large").isEmpty()
+    if is_crowded:  # one pass over all texts gets those that are still compared
+        needed = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).union(apart(joined).select("doc_id")).distinct()
+        texts = staging.keep(docs.join(needed.hint("shuffle_hash"), "doc_id"), "texts")
+    if not rest.isEmpty():
+        links = links.union(_confirmed(rest, texts, shingle, percent, staging, "second"))
+        joined = components(links, staging, "all")
+    if is_crowded:
+        marked = staging.keep(apart(joined).join(marks, "doc_id"), "apart")
+        staging.drop("members", "crowded", "rest")
         unmet = staging.keep(_rare_pairs(marked, texts, shingle, percent, staging), "unmet")
         if not unmet.isEmpty():
             more = _confirmed(unmet, texts, shingle, percent, staging, "third")
             if not more.isEmpty():
                 joined = components(links.union(more), staging, "whole")
-        staging.drop("texts", "heads")
+        staging.drop("texts", "apart", "partners")
 
     owner = classes.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *name, F.coalesce("component", "doc_id").alias("component_id"))

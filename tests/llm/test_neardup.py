@@ -7,6 +7,7 @@ import random
 import pytest
 from plain_words import words_of
 
+from shoplens.llm import neardup
 from shoplens.llm.components import components
 from shoplens.llm.neardup import link_near_duplicates
 from shoplens.llm.staging import Staging
@@ -63,7 +64,9 @@ def test_groups_equal_a_comparison_of_all_pairs(documents, size):
     assert found == groups(rows, size, 80)
 
 
-def test_similar_texts_meet_in_a_crowd_that_shares_a_template(documents):
+@pytest.mark.parametrize("portion", [4, 5000])
+def test_similar_texts_meet_in_a_crowd_that_shares_a_template(documents, monkeypatch, portion):
+    monkeypatch.setattr(neardup, "PORTION", portion)
     rng = random.Random(3)
     template = [f"t{i}" for i in range(120)]
     own = [[f"own{i}-{k}" for k in range(rng.randrange(19, 23))] for i in range(300)]
