@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
@@ -30,7 +30,7 @@ from shoplens.operators.marketing import without_uninstalls
 from shoplens.operators.ranking import ranked_counts
 from shoplens.operators.windows import first_window, floor_div, interval_counts, last_window
 from shoplens.sources import lines, topic
-from shoplens.streaming.microbatch import StateTables, carried_clock, save_clock, with_arrival_watermark
+from shoplens.streaming.microbatch import KeyedState, StateTables, carried_clock, save_clock, with_arrival_watermark
 
 HOUR, FIVE_MIN = 3600, 300
 
@@ -281,13 +281,12 @@ class ProvinceAdClicks:
     def __init__(self, tables: StateTables, limit: int = 100, size: int = HOUR, slide: int = FIVE_MIN):
         self.tables, self.limit, self.slide = tables, limit, slide
         self.counts = WindowCounts(tables, self.name, ["province"], [StringType()], size, slide)
+        self.counters = KeyedState(tables, "counters", ["user_id", "ad_id"], self.COUNTERS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = _timed(batch).persist()
         keys = ["user_id", "ad_id"]
-        # Counts only grow, so the largest written one of a key is the current one.
-        before = (self.tables.earlier("counters", batch_id, self.COUNTERS).join(batch.select(*keys).distinct(), keys)
-                  .groupBy(*keys).agg(F.max("n").alias("n")))
+        before = self.counters.before(batch_id, batch)
         # Number this batch's clicks per key; only the first limit + 1 can still matter.
         numbered = (caps.number_first(batch, keys, "seq", self.limit + 1)
                     .join(before, keys, "left")
@@ -298,7 +297,7 @@ class ProvinceAdClicks:
         self.tables.emit(f"{self.name}_warnings", batch_id, warnings)
         grown = (before.unionByName(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
                  .groupBy(*keys).agg(F.least(F.sum("n"), F.lit(self.limit + 1)).cast("long").alias("n")))
-        self.tables.emit("counters", batch_id, grown)
+        self.counters.put(batch_id, grown)
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
@@ -329,17 +328,16 @@ class LoginFailPairs:
 
     def __init__(self, tables: StateTables, within: int = 2):
         self.tables, self.within = tables, within
+        self.last = KeyedState(tables, "last", ["user_id"], self.LAST)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "seq", "login_state", "epoch_s", F.lit(False).alias("_carried"))
         # Each user's last row from earlier batches comes first in arrival order.
-        last = self._newest(self.tables.earlier("last", batch_id, self.LAST).join(
-            batch.select("user_id").distinct(), "user_id"))
-        both = rows.unionByName(last).persist()
+        both = rows.unionByName(self.last.before(batch_id, batch)).persist()
         alerts = sequences.login_fail_pairs(both, self.within).join(
             both.where(~F.col("_carried")).select("seq"), "seq", "left_semi")
         self.tables.emit(self.name, batch_id, alerts)
-        self.tables.emit("last", batch_id, self._newest(rows))
+        self.last.put(batch_id, self._newest(rows))
         both.unpersist()
 
     @staticmethod
@@ -355,7 +353,7 @@ class OrderPayTimeout:
     """Paid-or-timed-out result per created order; timeouts are emitted once event time passes the deadline.
 
     A row whose time is below the largest earlier time is late and dropped.
-    Open orders (a create without a pay yet) are the job's state.
+    Open orders (a create without a pay yet) are the job's state. Timeouts are an output of their own.
     """
 
     name = "order_pay_timeout"
@@ -364,6 +362,7 @@ class OrderPayTimeout:
 
     def __init__(self, tables: StateTables, within: int = 900):
         self.tables, self.within = tables, within
+        self.done = KeyedState(tables, "done", ["order_id"], _schema(("order_id", LongType())))
 
     def _timeout(self, pending: DataFrame) -> DataFrame:
         deadline = (F.col("ct") + F.lit(self.within)) * F.lit(1000)
@@ -376,7 +375,7 @@ class OrderPayTimeout:
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
         on_time = rows.where(F.col("m").isNull() | (F.col("t") >= F.col("m")))
-        done = self.tables.earlier(self.name, batch_id, self.OUT).select("order_id")
+        done = self.done.before(batch_id, batch)
         pending = self.tables.previous("pending", batch_id, self.PENDING)
         creates = (on_time.where(F.col("event_type") == sequences.CREATE)
                    .join(done, "order_id", "left_anti").join(pending.select("order_id"), "order_id", "left_anti")
@@ -393,13 +392,18 @@ class OrderPayTimeout:
                                 .alias("result_state"))
         still = open_orders.join(first_pay.select("order_id"), "order_id", "left_anti")
         expired = still.where(F.lit(clock).isNotNull() & (F.col("ct") + self.within <= F.lit(clock)))
-        results = paid.unionByName(self._timeout(expired))
-        self.tables.emit(self.name, batch_id, results)
+        results = paid.unionByName(self._timeout(expired)).persist()
+        in_time = F.col("result_state") == "payed"
+        self.tables.emit(self.name, batch_id, results.where(in_time))
+        self.tables.emit(f"{self.name}_timeouts", batch_id, results.where(~in_time))
+        self.done.put(batch_id, results)
         self.tables.save("pending", batch_id, still.join(expired.select("order_id"), "order_id", "left_anti"))
+        results.unpersist()
         batch.unpersist()
 
     def result(self) -> DataFrame:
-        emitted = self.tables.output(self.name, self.OUT).drop("batch_id")
+        emitted = self.tables.output(self.name, self.OUT).unionByName(
+            self.tables.output(f"{self.name}_timeouts", self.OUT)).drop("batch_id")
         return emitted.unionByName(self._timeout(self.tables.latest("pending", self.PENDING)))
 
 
@@ -553,6 +557,7 @@ class TopItemsChangelog:
     def __init__(self, tables: StateTables, n: int = 5, size: int = HOUR, slide: int = FIVE_MIN):
         self.tables, self.n, self.size, self.slide = tables, n, size, slide
         self.counts = WindowCounts(tables, self.name, ["item_id"], [LongType()], size, slide)
+        self.rankings = KeyedState(tables, "ranking", ["window_end"], self.RANKS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = _timed(batch).persist()
@@ -566,37 +571,25 @@ class TopItemsChangelog:
         fresh_counts = _with_end(merged.join(touched, "e", "left_semi"), self.slide)
         fresh = ranked_counts(fresh_counts, "item_id", self.n)
         touched_ends = _with_end(touched, self.slide).select("window_end")
-        old = self._current(self.tables.earlier("ranking", batch_id, self.RANKS).join(
-            touched_ends, "window_end", "left_semi"))
+        old = self.rankings.before(batch_id, touched_ends)
         changes = (old.exceptAll(fresh).withColumn("is_add", F.lit(False))
                    .unionByName(fresh.exceptAll(old).withColumn("is_add", F.lit(True))))
         self.tables.emit(self.name, batch_id, changes.select(*self.OUT.fieldNames()))
-        self.tables.emit("ranking", batch_id, fresh)
+        self.rankings.put(batch_id, fresh)
         touched.unpersist()
         batch.unpersist()
 
     def changelog(self) -> DataFrame:
         return self.tables.output(self.name, self.OUT)
 
-    @staticmethod
-    def _current(rankings: DataFrame) -> DataFrame:
-        """Of every window, the ranking that the last batch to touch it wrote."""
-        last = F.max("batch_id").over(Window.partitionBy("window_end"))
-        return rankings.withColumn("_last", last).where("batch_id = _last").drop("_last", "batch_id")
-
-    def ranking(self) -> DataFrame:
-        return self._current(self.tables.output("ranking", self.RANKS))
-
 
 class OrderOutcomes:
     """Four-way order outcome, emitted once an order's deadline plus a grace period has passed.
 
-    Per order the earliest create ``c`` and pay ``p`` seen so far are kept.
-    When the clock passes ``first event + within + grace`` the outcome is
-    emitted (``payed successfully`` to the main output, the others to the
-    side output by ``result_state``) and the order leaves the state. Events
-    of an order already emitted go to ``late_events``. With a grace longer
-    than the input's lateness the outcomes equal the batch job's.
+    Per order the earliest create ``c`` and pay ``p`` seen so far are kept. When the clock passes ``first
+    event + within + grace`` the outcome is emitted: orders paid in time to the main output, all others to
+    the side output. An event that comes even later revises it: the order's outcome is emitted again, and
+    the last one counts. So after all events the outcomes equal the batch job's.
     """
 
     name = "order_outcomes"
@@ -605,29 +598,39 @@ class OrderOutcomes:
 
     def __init__(self, tables: StateTables, within: int = 900, grace: int = HOUR):
         self.tables, self.within, self.grace = tables, within, grace
+        self.done = KeyedState(tables, "done", ["order_id"], self.STATE)
+
+    @staticmethod
+    def _merged(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.unionByName(b).groupBy("order_id").agg(F.min("c").alias("c"), F.min("p").alias("p"))
+
+    def _outcomes(self, orders: DataFrame) -> DataFrame:
+        return orders.select("order_id", sequences.outcome_of(within=self.within).alias("result_state"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(seconds_to_ts("epoch_s").isNotNull()).persist()
         carried = carried_clock(self.tables, "clock", batch_id)
         clock = save_clock(self.tables, "clock", batch_id, batch, "epoch_s", carried)
-        done = self.tables.earlier(self.name, batch_id, self.OUT).select("order_id")
-        self.tables.emit(f"{self.name}_late_events", batch_id, batch.join(done, "order_id", "left_semi"))
-        fresh = sequences.order_first_events(batch.join(done, "order_id", "left_anti"))
-        state = (self.tables.previous("open", batch_id, self.STATE).unionByName(fresh)
-                 .groupBy("order_id").agg(F.min("c").alias("c"), F.min("p").alias("p")))
+        fresh = sequences.order_first_events(batch)
+        known = self.done.before(batch_id, fresh).persist()
+        revised = self._merged(known, fresh.join(known, "order_id", "left_semi")).exceptAll(known)
+        state = self._merged(self.tables.previous("open", batch_id, self.STATE), fresh.join(known, "order_id", "left_anti"))
         ready = F.least("c", "p") + F.lit(self.within + self.grace) <= F.lit(clock) if clock is not None \
             else F.lit(False)
         saved = self.tables.save("merged", batch_id, state)
-        due = saved.where(ready)
-        self.tables.emit(self.name, batch_id,
-                         due.select("order_id", sequences.outcome_of(within=self.within).alias("result_state")))
+        finished = saved.where(ready).unionByName(revised).persist()
+        in_time = F.col("result_state") == sequences.PAYED_IN_TIME
+        self.tables.emit(self.name, batch_id, self._outcomes(finished).where(in_time))
+        self.tables.emit(f"{self.name}_side", batch_id, self._outcomes(finished).where(~in_time))
+        self.done.put(batch_id, finished)
         self.tables.save("open", batch_id, saved.where(~ready))
-        batch.unpersist()
+        for used in (finished, known, batch):
+            used.unpersist()
 
     def result(self) -> DataFrame:
-        rest = self.tables.latest("open", self.STATE)
-        flushed = rest.select("order_id", sequences.outcome_of(within=self.within).alias("result_state"))
-        return self.tables.output(self.name, self.OUT).drop("batch_id").unionByName(flushed)
+        emitted = self.tables.output(self.name, self.OUT).unionByName(self.tables.output(f"{self.name}_side", self.OUT))
+        last = emitted.groupBy("order_id").agg(F.max_by("result_state", "batch_id").alias("result_state"))
+        return last.unionByName(self._outcomes(self.tables.latest("open", self.STATE)))
 
 
 class PaymentReconciliation:

@@ -11,7 +11,8 @@ State that must outlive a batch is kept in Parquet below a shared folder. What s
 small because event time closes it (the carried maximum, open window counts, open
 orders) is one snapshot per batch id: batch ``n`` reads snapshot ``n - 1`` and writes
 snapshot ``n``. What grows with the input (per-key counters, last logins, rankings,
-finished orders) is only added to: a batch writes what it changed.
+finished orders) is ``KeyedState``: a batch writes what it changed and reads the parts
+that hold its own keys.
 Results are written per batch id too. Spark re-runs a batch with the same id
 and the same input after a failure or restart, and the rewrite replaces the
 earlier attempt, so the source offsets in the query's checkpoint and these
@@ -25,15 +26,17 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from shoplens.operators.ordered import prior_max
 
 # The last snapshot is the next batch's input, the one before it that of a repeated batch.
 KEPT_SNAPSHOTS = 3
+# Keyed state is in so many parts by a hash of its key, and every so many batches what they wrote is merged.
+BUCKETS, MERGED_EVERY = 16, 12
 
 CLOCK_SCHEMA = StructType([StructField("m", LongType())])
 
@@ -132,6 +135,67 @@ class StateTables:
         return self.spark.read.schema(schema).parquet(self._state_path(name, last))
 
 
+class KeyedState:
+    """Rows per key that outlive event time: of every key, those that the last batch to change it wrote.
+
+    A batch writes its changes, split by a hash of the key. Now and then all changes since the last
+    merge become one table with that one, so a batch reads a bounded number of folders, and in them only the
+    parts of its keys, however long the stream has run. Which folders these are follows from
+    the batch id; a repeated batch reads the same ones and writes its own anew.
+    """
+
+    def __init__(self, tables: StateTables, name: str, keys: list[str], schema: StructType,
+                 buckets: int = BUCKETS, merged_every: int = MERGED_EVERY):
+        self.tables, self.name, self.keys = tables, name, keys
+        self.schema, self.buckets, self.merged_every = schema, buckets, merged_every
+        self.stored = StructType([*schema.fields, StructField("_bucket", IntegerType())])
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _changes(self, batch_id: int) -> DataFrame | None:
+        """What is needed of the batches before ``batch_id``: the last merged table and the changes since."""
+        merged = (batch_id - 1) // self.merged_every * self.merged_every
+        found = None
+        for name, ids in ((f"{self.name}_merged", [merged] if merged > 0 else []),
+                          (self.name, range(merged + 1 if merged > 0 else 0, batch_id))):
+            if ids:
+                root = self.tables._out_path(name)
+                schema = StructType([*self.stored.fields, StructField("batch_id", LongType())])
+                rows = self.tables.spark.read.schema(schema).option("basePath", root).parquet(
+                    *[os.path.join(root, f"batch_id={i}") for i in ids])
+                found = rows if found is None else found.unionByName(rows)
+        return found
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        last = F.max("batch_id").over(Window.partitionBy(*self.keys))
+        return changes.withColumn("_last", last).where("batch_id = _last").select(*self.schema.names)
+
+    def before(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """The state of the keys in ``rows`` as the batches before ``batch_id`` left it."""
+        changes = self._changes(batch_id)
+        if changes is None:
+            return self.tables.spark.createDataFrame([], self.schema)
+        wanted = rows.select(*self.keys).distinct()
+        parts = [r[0] for r in wanted.select(self._bucket()).distinct().collect()]
+        return self._newest(changes.where(F.col("_bucket").isin(parts)).join(wanted, self.keys, "left_semi"))
+
+    def put(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the new state of the keys that batch ``batch_id`` changed."""
+        self.tables.emit(self.name, batch_id, self._split(rows), parts="_bucket")
+        if batch_id and batch_id % self.merged_every == 0:
+            self.tables.emit(f"{self.name}_merged", batch_id, self._split(self.after(batch_id)), parts="_bucket")
+
+    def _split(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).withColumn("_bucket", self._bucket()).repartition("_bucket")
+
+    def after(self, batch_id: int) -> DataFrame:
+        """The state of all keys after batch ``batch_id``."""
+        changes = self.tables.output(self.name, self.stored).where(F.col("batch_id") == batch_id)
+        earlier = self._changes(batch_id)
+        return self._newest(changes if earlier is None else earlier.unionByName(changes))
+
+
 def carried_clock(tables: StateTables, name: str, batch_id: int) -> int | None:
     """Largest event time seen before this batch (one number)."""
     row = tables.previous(name, batch_id, CLOCK_SCHEMA).agg(F.max("m")).first()

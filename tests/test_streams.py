@@ -8,11 +8,12 @@ import pytest
 from compare import compare, diff, duck, rows_of_spark, rows_of_sql
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.operators import payments as pay
 from shoplens.plans import orders, streams
 from shoplens.streaming import jobs
-from shoplens.streaming.microbatch import StateTables
+from shoplens.streaming.microbatch import KeyedState, StateTables
 
 NAMES = ["hourly_page_views_stream", "unique_visitors_stream", "uv_bitmap_stream", "channel_marketing_stream",
          "province_ad_clicks_stream", "hot_items_stream", "login_fail_stream", "order_pay_timeout_stream",
@@ -120,3 +121,40 @@ def test_a_partner_two_hours_late_withdraws_the_reports(spark, tmp_path):
     everything = pay.reconcile(orders([x for o, _ in steps for x in o]), receipts([x for _, r in steps for x in r]))
     assert rows_of_spark(job.result()) == rows_of_spark(everything)
     assert {(r.pay_seq, r.receipt_seq) for r in job.withdrawn().distinct().collect()} == {(1, None), (None, 3)}
+
+
+def test_an_order_paid_after_the_grace_is_revised(spark, tmp_path):
+    job = jobs.OrderOutcomes(StateTables(spark, str(tmp_path)))
+    t, fields = 1772409600, "seq long, order_id long, event_type string, tx_id string, epoch_s long"
+    steps = [[(1, 1, "create", "", t), (2, 2, "create", "", t)], [(3, 3, "create", "", t + 9000)],
+             [(4, 1, "pay", "a", t + 5)], [(5, 2, "pay", "b", t + 5000), (6, 1, "pay", "a", t + 5)]]
+    for batch, rows in enumerate(steps):
+        job.process(spark.createDataFrame(rows, fields), batch)
+    assert {r.order_id: r.result_state for r in job.result().collect()} == {
+        1: "payed successfully", 2: "payed but already timeout", 3: "timeout"}
+
+
+def test_timeouts_have_an_output_of_their_own(spark, tmp_path):
+    job = jobs.OrderPayTimeout(StateTables(spark, str(tmp_path)))
+    t, fields = 1772409600, "seq long, order_id long, event_type string, tx_id string, epoch_s long"
+    job.process(spark.createDataFrame([(1, 1, "create", "", t), (2, 2, "create", "", t), (3, 1, "pay", "a", t + 5),
+                                       (4, 9, "modify", "", t + 9000)], fields), 0)
+    stored = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name in (job.name, f"{job.name}_timeouts")}
+    assert {name: [r.order_id for r in rows.collect()] for name, rows in stored.items()} == {
+        job.name: [1], f"{job.name}_timeouts": [2]}
+
+
+def test_keyed_state_reads_as_few_files_late_as_early(spark, tmp_path):
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    state = KeyedState(StateTables(spark, str(tmp_path)), "state", ["k"], schema, buckets=4, merged_every=3)
+    want, read = {}, []
+    for batch in range(9):
+        wanted = spark.createDataFrame([(1, 0), (batch, 0)], schema)
+        before = state.before(batch, wanted)
+        assert {r.k: r.v for r in before.collect()} == {k: v for k, v in want.items() if k in (1, batch)}
+        read.append(len(before.inputFiles()))
+        for _ in range(2):  # the second time as after a failure
+            state.put(batch, spark.createDataFrame([(1, batch), (batch + 1, -batch)][batch == 0:], schema))
+        want |= {1: batch, batch + 1: -batch} if batch else {1: 0}
+    assert max(read[7:]) <= max(read[1:5]), read
+    assert {r.k: r.v for r in state.after(8).collect()} == want
