@@ -14,6 +14,7 @@ from shoplens.llm import (
 )
 from shoplens.llm.staging import Staging
 from shoplens.llm.tokens import tokenizer_path
+from shoplens.session import new_run_dir
 from shoplens.sources.tables import load
 
 
@@ -84,8 +85,11 @@ def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.
 
 
 def document_shards(spark: SparkSession, tables_dir: str, max_bytes: int = 16 << 20) -> DataFrame:
-    """Assign all documents to shards of at most 16 MiB of text."""
-    return sharding.assign_shards(load(spark, tables_dir, "documents"), max_bytes)
+    """Write all documents in shards of at most 16 MiB of text and name the shard of each as read back."""
+    docs = load(spark, tables_dir, "documents")
+    stored = sharding.write_shards(docs, sharding.assign_shards(docs, max_bytes), new_run_dir(spark, "document-shards"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    return stored.select("doc_id", n_bytes, F.col(sharding.SHARD).alias("shard"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

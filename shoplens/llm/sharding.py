@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.staging import Staging
+from shoplens.sources.outputs import write_labelled
 
 #: Bits by which buckets are counted finer than an even spread would need.
 SPARE_BITS = 4
+#: Column with a stored row's shard.
+SHARD = "_shard"
 
 
 def _prefix(depth):
@@ -28,6 +31,23 @@ def _prefix(depth):
         F.call_function("shiftrightunsigned", F.col("code"), (F.lit(64) - depth).cast("int")))
 
 
+def _buckets(cells: DataFrame, begin: int, end: int) -> DataFrame:
+    """Each cell of depth ``end`` once for every bucket of depth ``begin`` to ``end`` that holds it."""
+    bucket = F.call_function("shiftrightunsigned", F.col("cell"), (F.lit(end) - F.col("depth")).cast("int"))
+    return cells.withColumn("depth", F.explode(F.sequence(F.lit(begin), F.lit(end)))).withColumn(
+        "bucket", F.when(F.col("depth") == 0, F.lit(0).cast("bigint")).otherwise(bucket))
+
+
+def _leaves(buckets: DataFrame, max_bytes: int) -> DataFrame:
+    """(depth, bucket) of the largest buckets that are small enough, or can't be split as all hashes are one."""
+    fits = buckets.groupBy("depth", "bucket").agg(
+        F.sum("n_bytes").alias("n_bytes"), F.min("low").alias("low"), F.max("high").alias("high")).where(
+        (F.col("n_bytes") <= max_bytes) | (F.col("low") == F.col("high"))).select("depth", "bucket")
+    halves = [F.shiftleft("bucket", 1).bitwiseOR(F.lit(half).cast("bigint")) for half in (0, 1)]
+    within = fits.select((F.col("depth") + 1).alias("depth"), F.explode(F.array(*halves)).alias("bucket"))
+    return fits.join(within, ["depth", "bucket"], "left_anti")
+
+
 def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     """doc_id, n_bytes (of its text in UTF-8) and shard for every row of ``docs``.
 
@@ -46,15 +66,12 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     while True:
         cells = waiting.groupBy(_prefix(F.lit(end)).alias("cell")).agg(
             F.sum("n_bytes").alias("n_bytes"), F.min("code").alias("low"), F.max("code").alias("high"))
-        # Every bucket between two depths is the sum of the cells below it.
-        depths = cells.withColumn("depth", F.explode(F.sequence(F.lit(begin), F.lit(end)))).withColumn(
-            "bucket", F.call_function("shiftrightunsigned", F.col("cell"), (F.lit(end) - F.col("depth")).cast("int")))
-        if end == 64:
-            depths = depths.withColumn("bucket", F.when(F.col("depth") == 0, 0).otherwise(F.col("bucket")))
-        whole = Window.partitionBy("depth", "bucket")
-        fits = (F.sum("n_bytes").over(whole) <= max_bytes) | (F.min("low").over(whole) == F.max("high").over(whole))
-        directory = staging.keep(depths.withColumn("fits", fits).groupBy("cell").agg(
-            F.min(F.when(F.col("fits"), F.col("depth"))).alias("depth")), f"directory-{end}")
+        cells = staging.keep(cells, f"cells-{end}")
+        leaves = staging.keep(_leaves(_buckets(cells, begin, end), max_bytes), f"leaves-{end}")
+        least = leaves.agg(F.min("depth")).first()[0]
+        places = _buckets(cells, end if least is None else least, end).select("cell", "depth", "bucket")
+        directory = staging.keep(cells.select("cell").join(
+            places.join(leaves, ["depth", "bucket"]).select("cell", "depth"), "cell", "left"), f"directory-{end}")
         found = waiting.withColumn("cell", _prefix(F.lit(end))).join(directory, "cell")
         bits = F.lpad(F.bin(_prefix(F.col("depth"))), F.col("depth"), F.lit("0"))
         placed.append(found.where("depth is not null").select("doc_id", "n_bytes", bits.alias("shard")))
@@ -68,8 +85,12 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     return out
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
-    """Write the rows of ``docs`` as Parquet, one folder per shard of ``assign_shards``."""
-    placed = docs.join(shards.select("doc_id", "shard").distinct(), docs["doc_id"].eqNullSafe(shards["doc_id"])).drop(
-        shards["doc_id"])
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> DataFrame:
+    """Write the rows of ``docs`` as Parquet, one folder per shard of ``assign_shards``.
+
+    Returns them as stored, with the shard in column ``_shard``.
+    """
+    names = shards.select(F.col("doc_id").alias("_of"), F.col("shard").alias(SHARD)).distinct()
+    placed = docs.join(names, docs["doc_id"].eqNullSafe(names["_of"])).drop("_of")
+    stored = write_labelled(placed.repartition(SHARD), SHARD, path)
+    return stored.withColumn(SHARD, F.coalesce(SHARD, F.lit("")))  # the folder of the only shard has no name
