@@ -90,7 +90,11 @@ def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> DataFrame:
 
     Returns them as stored, with the shard in column ``_shard``.
     """
-    names = shards.select(F.col("doc_id").alias("_of"), F.col("shard").alias(SHARD)).distinct()
-    placed = docs.join(names, docs["doc_id"].eqNullSafe(names["_of"])).drop("_of")
-    stored = write_labelled(placed.repartition(SHARD), SHARD, path)
+    names = shards.select(F.col("shard").alias(SHARD)).distinct()
+    # Texts are shuffled once, by the bits that all shard names have, which brings a shard to one task.
+    common = names.agg(F.min(F.length(SHARD))).first()[0] or 0
+    names = names.withColumn("_begin", F.left(SHARD, F.lit(common))).hint("shuffle_hash")
+    coded = docs.withColumn("_code", F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0"))
+    placed = coded.join(names, (F.left("_code", F.lit(common)) == F.col("_begin")) & F.startswith("_code", SHARD))
+    stored = write_labelled(placed.drop("_code", "_begin"), SHARD, path)
     return stored.withColumn(SHARD, F.coalesce(SHARD, F.lit("")))  # the folder of the only shard has no name
