@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from shoplens.llm.staging import Staging
 from shoplens.llm.words import ALPHANUMERIC, cut_words, slices, text_of_word
 
+#: Scores are compared at so many digits; two that are up to ``MARGIN`` apart may be equal.
+DIGITS = 6
+MARGIN = 2 * 10.0**-DIGITS
 #: A shard closes at so many words.
 SHARD_WORDS = 1_500_000
 #: Queries sent to all shards at once, at most.
@@ -83,19 +86,19 @@ class Shard:
             return np.partition(scores, -k)[-k] if len(scores) > k else 0.0
 
         least, reachable = bound(), float(weights @ self.highest[place])
-        while len(place) and reachable >= least:
+        while len(place) and reachable >= least - MARGIN:
             # Documents with frequent terms alone could still be among the best: read one more.
             scores = scores + weights[-1] * self.dense[row[-1], :len(scores)]
             place, weights, row = place[:-1], weights[:-1], row[:-1]
             least, reachable = bound(), float(weights @ self.highest[place])
         if len(place):
             lift = np.repeat(weights @ self.block_highest[row], BLOCK_DOCS)[:len(scores)]
-            chosen = np.flatnonzero((scores > 0) & (scores + lift >= least - 1e-9))
+            chosen = np.flatnonzero((scores > 0) & (scores + lift >= least - MARGIN))
             full = scores[chosen] + weights @ self.dense[np.ix_(row, chosen)]
         else:
             chosen = np.flatnonzero(scores > 0)
             full = scores[chosen]
-        full = np.round(full, 6)
+        full = np.round(full, DIGITS)
         if len(full) > k:
             top = full >= np.partition(full, -k)[-k]
             chosen, full = chosen[top], full[top]

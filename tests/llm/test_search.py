@@ -46,6 +46,14 @@ def test_best_documents_equal_those_of_scoring_all(spark, documents, monkeypatch
     assert {q: brute(rows, t, 8) for q, t in queries if brute(rows, t, 8)} == found
 
 
+@pytest.mark.parametrize("k", [1, 5])
+def test_scores_equal_when_rounded_are_ties(spark, documents, k):
+    rows = [(i, "t1 " + "f " * (3000 + (i * 7 + 3) % 5)) for i in range(200)]
+    found = search.search(documents(rows), spark.createDataFrame([(1, "t1")], "query_id long, text string"), k=k)
+    want = brute(rows, "t1", k)
+    assert [r.doc_id for r in found.orderBy("rank").collect()] == [doc for doc, _ in want]
+
+
 def test_an_empty_corpus_has_no_matches(spark, documents):
     asked = spark.createDataFrame([(1, "a")], "query_id long, text string")
     assert search.search(documents([]), asked).count() == 0
