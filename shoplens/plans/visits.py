@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import baskets, changes, visits
+from shoplens.operators import baskets, changes, cleaning, recommendations, visits
 from shoplens.plans.common import sql_ts, table
 from shoplens.plans.ingest import register_events
 from shoplens.session import new_run_dir
@@ -109,3 +109,34 @@ def traffic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes at which page views have clearly left their usual level for the hour of day, and since when."""
     counts = write_table(changes.views_per_minute(behavior(spark, tables_dir)), new_run_dir(spark, "minutes"))
     return changes.change_points(counts)
+
+
+def clean_behavior_log(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """One row per behaviour event: spellings mended, categories filled in, repeated deliveries merged.
+
+    Writes tables ``clean`` and ``quarantine`` (rows without a known behaviour, with the reason) below ``path``.
+    """
+    path = path or new_run_dir(spark, "clean-behavior")
+    events = behavior(spark, tables_dir)
+    write_table(cleaning.set_aside(events), f"{path}/quarantine")
+    return write_table(cleaning.merge_deliveries(events), f"{path}/clean")
+
+
+CLEAN_BEHAVIOR_LOG_SQL = """
+WITH e AS (
+  SELECT * REPLACE (translate(trim(behavior, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS behavior)
+  FROM user_behavior
+), c AS (SELECT item_id, arg_max(category_id, seq) AS latest FROM e WHERE category_id IS NOT NULL GROUP BY item_id)
+SELECT min(seq) AS seq, user_id, item_id, arg_min(coalesce(category_id, latest), seq) AS category_id, behavior, epoch_s,
+       count(*) AS deliveries
+FROM e LEFT JOIN c USING (item_id) WHERE behavior IN ('pv', 'cart', 'fav', 'buy')
+GROUP BY user_id, item_id, behavior, epoch_s
+"""
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Ten items for each user that the user hasn't turned to yet, learned from the steps of all users."""
+    events = behavior(spark, tables_dir)
+    path = new_run_dir(spark, "recommendations")
+    seen = write_table(recommendations.looks(events), f"{path}/looks")
+    return recommendations.recommend(seen, write_table(recommendations.followers(events), f"{path}/followers"), n)
