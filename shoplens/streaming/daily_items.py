@@ -16,6 +16,18 @@ COUNTED = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
 NAMED_DAYS = 1000
 
 
+def some_days(rows: DataFrame) -> list[int]:
+    """The days (``day_no``) of ``rows``, or one more than ``NAMED_DAYS`` of them."""
+    return [r.day_no for r in rows.select("day_no").distinct().limit(NAMED_DAYS + 1).collect()]
+
+
+def of_days(stored: DataFrame, days: list[int], rows: DataFrame) -> DataFrame:
+    """What a table in folders by ``day_no`` holds of the days of ``rows``, which ``some_days`` has found."""
+    if len(days) <= NAMED_DAYS:
+        return stored.where(F.col("day_no").isin(days))
+    return stored.join(rows.select("day_no").distinct(), "day_no", "left_semi")
+
+
 class DailyItemStats:
     """Views, visitors, carts, favourites and purchases of each item and UTC day.
 
@@ -38,13 +50,10 @@ class DailyItemStats:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("behavior").isin(*COUNTED.values()) & seconds_to_ts("epoch_s").isNotNull()).select(
             floor_div("epoch_s", DAY).cast("int").alias("day_no"), "item_id", "user_id", "behavior").persist()
-        days = [r.day_no for r in rows.select("day_no").distinct().limit(NAMED_DAYS + 1).collect()]
+        days = some_days(rows)
 
         def touched(name: str, schema: StructType) -> DataFrame:
-            before = self.tables.earlier(name, batch_id, schema)
-            if len(days) <= NAMED_DAYS:
-                return before.where(F.col("day_no").isin(days))
-            return before.join(rows.select("day_no").distinct(), "day_no", "left_semi")
+            return of_days(self.tables.earlier(name, batch_id, schema), days, rows)
 
         visitor = [*self.KEY, "user_id"]
         fresh = rows.where("behavior = 'pv'").select(*visitor).distinct().join(

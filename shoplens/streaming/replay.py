@@ -23,7 +23,7 @@ PARTS = 6
 UNEVENNESS = 0.01
 
 
-def _parts(log: DataFrame, order: str, parts: int) -> list[Column]:
+def portions(log: DataFrame, order: str, parts: int) -> list[Column]:
     """Conditions that cut ``log`` into parts, in the order of column ``order``."""
     place = F.unix_micros(order) if isinstance(log.schema[order].dataType, TimestampType) else F.col(order)
     wanted = [i / parts for i in range(1, parts)]
@@ -37,7 +37,7 @@ def _parts(log: DataFrame, order: str, parts: int) -> list[Column]:
 def feed(log: DataFrame, order: str, root: str, consume: Callable[[DataFrame], None], parts: int = PARTS) -> None:
     """Hand the log to ``consume`` as a stream that has one more part each time."""
     folder = os.path.join(root, "input")
-    for i, part in enumerate(_parts(log, order, parts)):
+    for i, part in enumerate(portions(log, order, parts)):
         log.where(part).write.parquet(os.path.join(folder, f"part={i:03d}"))
         consume(log.sparkSession.readStream.schema(log.schema).parquet(os.path.join(folder, "part=*")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 SHOP_TABLES = ("user_behavior", "access_lines", "marketing_actions", "ad_click_log", "login_log",
-               "order_log", "receipt_log", "csv_lines", "topic_records")
+               "order_log", "receipt_log", "csv_lines", "topic_records", "log_files")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

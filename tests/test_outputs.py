@@ -58,9 +58,9 @@ def test_hot_items_write_ranking_report_and_quarantine(spark, sf001, tmp_path):
 
 @pytest.mark.parametrize("job", [alerts.alert_feed, orders.order_pay_timeout, orders.order_outcomes, payments.payment_reconciliation,
                                  marketing.province_ad_clicks, ingest.parse_login_lines, pages.parse_access_lines,
-                                 ingest.hot_items_report, logs.load_log_files])
+                                 ingest.hot_items_report, logs.load_log_files, logs.daily_shop_report])
 def test_empty_tables_give_empty_outputs(spark, sf001, tmp_path, job):
-    for name in (*SHOP_TABLES, "log_files"):
+    for name in SHOP_TABLES:
         spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert job(spark, str(tmp_path)).count() == 0
 
