@@ -7,6 +7,10 @@ them is ruled out once the frequent terms together can't reach that bound (the p
 WAND), and one that has some is scored in full only if the largest impacts in its block
 could lift it over the bound. So pruning never changes a result.
 
+Shards are searched in rounds, a few at first and then about three times as many as in all rounds
+before. Each round starts from the best scores found so far, so a shard only returns documents that can
+still be among the best, and what a query moves hardly grows with the number of shards.
+
 Document frequencies, the number of documents and their mean length are those of the whole
 corpus, so scores of all shards compare and the best k of each merge exactly.
 """
@@ -19,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.staging import Staging
@@ -30,8 +34,10 @@ DIGITS = 6
 MARGIN = 2 * 10.0**-DIGITS
 #: A shard closes at so many words.
 SHARD_WORDS = 1_500_000
-#: Queries sent to all shards at once, at most.
-QUERY_BLOCK = 4096
+#: Text of the queries that are sent to all shards together.
+QUERY_BYTES = 16 << 20
+#: The first round searches at least so many shards.
+FIRST_SHARDS = 8
 #: Terms in more than this share of a shard's documents are frequent.
 FREQUENT = 0.05
 BLOCK_DOCS = 64
@@ -70,11 +76,16 @@ class Shard:
         at = np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
         return scores + np.bincount(self.docs[at], self.impacts[at] * np.repeat(weights, sizes), len(scores))
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents (by position) with the k best scores above 0, and those that tie with them."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, known: float) -> tuple[np.ndarray, np.ndarray]:
+        """Documents (by position) with the k best scores above 0, and those that tie with them.
+
+        Those that score less than ``known`` may be left out.
+        """
         place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         here = self.terms[place] == terms
         place, weights = place[here], weights[here]
+        if not len(place) or weights @ self.highest[place] < known - MARGIN:
+            return np.zeros(0, np.int64), np.zeros(0)
         row = self.row[place]
         rare = row < 0
         scores = self._add(np.zeros(len(self.doc_ids)), place[rare], weights[rare])
@@ -83,7 +94,7 @@ class Shard:
         place, weights, row = place[order], weights[order], row[order]
 
         def bound() -> float:
-            return np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+            return max(known, np.partition(scores, -k)[-k] if len(scores) > k else 0.0)
 
         least, reachable = bound(), float(weights @ self.highest[place])
         while len(place) and reachable >= least - MARGIN:
@@ -99,6 +110,7 @@ class Shard:
             chosen = np.flatnonzero(scores > 0)
             full = scores[chosen]
         full = np.round(full, DIGITS)
+        chosen, full = chosen[full >= known], full[full >= known]
         if len(full) > k:
             top = full >= np.partition(full, -k)[-k]
             chosen, full = chosen[top], full[top]
@@ -106,7 +118,7 @@ class Shard:
 
 
 def _index(docs: DataFrame) -> DataFrame:
-    """Rows of one shard each: its number of documents and words, and the pickled shard."""
+    """Rows of one shard each: its first document, its number of documents and words, and the pickled shard."""
 
     def build(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids, sizes, codes = (np.concatenate(x) for x in zip(*parts))
@@ -118,7 +130,7 @@ def _index(docs: DataFrame) -> DataFrame:
         first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
         shard = Shard(ids, sizes.astype(np.int32), codes[first], np.append(first, len(codes)),
                       owner.astype(np.int32), counts.astype(np.int32))
-        return pa.RecordBatch.from_pydict({"n_docs": [len(ids)], "n_words": [int(sizes.sum())],
+        return pa.RecordBatch.from_pydict({"first_doc": ids[:1], "n_docs": [len(ids)], "n_words": [int(sizes.sum())],
                                            "shard": pa.array([pickle.dumps(shard, protocol=5)], pa.binary())})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +148,7 @@ def _index(docs: DataFrame) -> DataFrame:
         if parts:
             yield build(parts)
 
-    return docs.mapInArrow(run, "n_docs long, n_words long, shard binary")
+    return docs.mapInArrow(run, "first_doc long, n_docs long, n_words long, shard binary")
 
 
 def _frequencies(index: DataFrame) -> DataFrame:
@@ -185,8 +197,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     queries = queries.select(F.col("query_id").cast("bigint"), "text").where("query_id is not null")
-    index = staging.keep(_index(docs), "index")
-    n_docs, n_words = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
+    # Of all shards, one in 4 has level 1 or more, one in 16 level 2 or more, and so on.
+    index = staging.keep(_index(docs).withColumn("hash", F.xxhash64("first_doc").bitwiseAND(F.lit(2**24 - 1))).select(
+        "n_docs", "n_words", "shard", F.expr("cast(bit_count((hash & -hash) - 1) div 2 as int)").alias("level")),
+        "index", by="level", maxRecordsPerFile=1)
+    levels = index.groupBy("level").agg(F.count("*").alias("shards"), F.sum("n_docs").alias("docs"),
+                                        F.sum("n_words").alias("words")).orderBy(F.desc("level")).collect()
+    n_docs, n_words = sum(r.docs for r in levels), sum(r.words for r in levels)
     nothing = "query_id long, doc_id long, score double"
     found = docs.sparkSession.createDataFrame([], nothing)
     if n_docs:
@@ -194,18 +211,49 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         weight = F.col("repeats") * F.log(1 + (n_docs - n + 0.5) / (n + 0.5))
         weighed = _query_terms(queries).join(_frequencies(index), "term").groupBy("query_id").agg(
             F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
-        blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-        asked = staging.keep(weighed.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))), "queries")
+        blocks = -(-(queries.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // QUERY_BYTES)
+        asked = staging.keep(weighed.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")),
+                             "queries", by="block")
         for block in range(blocks):
-            some = context.broadcast(_packed(asked.where(F.col("block") == block).select("query_id", "terms").toArrow()))
-            part = index.select("shard").repartition(max(1, index.count())).mapInArrow(
-                _searcher(some, n_words / n_docs, k), nothing)
-            found = found.union(staging.keep(part, f"found-{block}"))
+            some = _packed(asked.where(F.col("block") == block).select("query_id", "terms").toArrow())
+            sent, of_block = context.broadcast(some), docs.sparkSession.createDataFrame([], nothing)
+            for i, chosen in enumerate(_rounds(levels)):
+                best = context.broadcast(_best_scores(_ranked(of_block, k), some[0], k))
+                shards = index.where(F.col("level").isin(chosen)).select("shard")
+                of_block = of_block.union(staging.keep(
+                    shards.mapInArrow(_searcher(sent, best, n_words / n_docs), nothing), f"found-{block}-{i}"))
+            found = found.union(of_block)
+    return _ranked(found, k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best documents of each query among those found."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")
 
 
+def _best_scores(ranked: DataFrame, ids: np.ndarray, k: int) -> np.ndarray:
+    """The scores in ``ranked``, a row of ``k`` for each query of ``ids``; 0 where there are fewer."""
+    best, rows = np.zeros((len(ids), k)), ranked.select("query_id", "rank", "score").toArrow()
+    order = np.argsort(ids)
+    at = order[np.searchsorted(ids, rows["query_id"].to_numpy(), sorter=order)]
+    best[at, rows["rank"].to_numpy() - 1] = rows["score"].to_numpy()
+    return best
+
+
+def _rounds(levels: list[Row]) -> list[list[int]]:
+    """The levels of the shards that are searched together, from the highest level down."""
+    rounds, first, held = [], [], 0
+    for row in levels:
+        if held < FIRST_SHARDS:
+            first.append(row.level)
+            held += row.shards
+        else:
+            rounds.append([row.level])
+    return [first, *rounds]
+
+
 def _packed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, where each one's terms begin, all terms and their weights."""
     terms = table["terms"].combine_chunks()
@@ -215,9 +263,11 @@ def _packed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
             flat.field("weight").to_numpy())
 
 
-def _searcher(queries, mean_length: float, k: int):
+def _searcher(queries, best_scores, mean_length: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, first, terms, weights = queries.value
+        best = best_scores.value.copy()
+        k = best.shape[1]
         for batch in batches:
             for data in batch["shard"]:
                 shard = pickle.loads(data.as_buffer())
@@ -225,11 +275,13 @@ def _searcher(queries, mean_length: float, k: int):
                 found = []
                 for i, query in enumerate(ids.tolist()):
                     at = slice(first[i], first[i + 1])
-                    docs, scores = shard.best(terms[at], weights[at], k)
+                    docs, scores = shard.best(terms[at], weights[at], k, best[i].min())
                     if len(docs) > k:  # of those that tie, the smallest ids
-                        best = np.lexsort((shard.doc_ids[docs], -scores))[:k]
-                        docs, scores = docs[best], scores[best]
-                    found.append((np.full(len(docs), query), shard.doc_ids[docs], scores))
+                        chosen = np.lexsort((shard.doc_ids[docs], -scores))[:k]
+                        docs, scores = docs[chosen], scores[chosen]
+                    if len(docs):
+                        best[i] = np.sort(np.concatenate([best[i], scores]))[-k:]
+                        found.append((np.full(len(docs), query), shard.doc_ids[docs], scores))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
                                                      ["query_id", "doc_id", "score"])

@@ -41,10 +41,14 @@ class Staging:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Compute ``df`` once, write it, and return it as read from the files."""
+    def keep(self, df: DataFrame, name: str, by: str | None = None, **options: str | int) -> DataFrame:
+        """Compute ``df`` once, write it, and return it as read from the files.
+
+        With ``by``, each value of that column gets a folder of its own. ``options`` go to the writer.
+        """
+        writer = df.write.options(compression="zstd", **options)
         with shuffles_freed(self.spark):
-            df.write.option("compression", "zstd").parquet(self.path(name))
+            (writer.partitionBy(by) if by else writer).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def drop(self, *names: str) -> None:
