@@ -40,7 +40,7 @@ QUERY_BYTES = 16 << 20
 FIRST_SHARDS = 8
 #: Terms in more than this share of a shard's documents are frequent.
 FREQUENT = 0.05
-BLOCK_DOCS = 64
+BLOCK_DOCS = 16
 #: BM25: how soon repeats of a term stop to count, and how much long texts are marked down.
 K1, B = 1.2, 0.75
 
@@ -94,7 +94,7 @@ class Shard:
         place, weights, row = place[order], weights[order], row[order]
 
         def bound() -> float:
-            return max(known, np.partition(scores, -k)[-k] if len(scores) > k else 0.0)
+            return known or (np.partition(scores, -k)[-k] if len(scores) > k else 0.0)
 
         least, reachable = bound(), float(weights @ self.highest[place])
         while len(place) and reachable >= least - MARGIN:
