@@ -15,6 +15,8 @@ from shoplens.operators.windows import MINUTE
 
 #: Items kept as followers of each item, and latest items of a user whose followers are suggested.
 FOLLOWERS, LATEST = 20, 10
+#: Users who must have taken a step.
+LEAST = 3
 #: Items with the most users, from which lists are filled up.
 POPULAR = 1000
 DIGITS = 9
@@ -25,11 +27,10 @@ def looks(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "item_id").agg(F.max(F.struct("epoch_s", "seq")).alias("last"))
 
 
-def followers(events: DataFrame, keep: int = FOLLOWERS, within: int = 30 * MINUTE) -> DataFrame:
-    """``item_id, next_id, weight``: the items that most typically follow each item.
+def followers(events: DataFrame, keep: int = FOLLOWERS, least: int = LEAST, within: int = 30 * MINUTE) -> DataFrame:
+    """``item_id, next_id, weight``: the items to which most users go on from each item.
 
-    The weight is the number of users who take the step, over the geometric mean of all users' steps out of
-    the first item and into the second, so that an item popular everywhere doesn't follow everything.
+    The weight is the share of the steps out of the item. A step that fewer than ``least`` users take says too little.
     """
     timed = events.where(seconds_to_ts("epoch_s").isNotNull()).select("user_id", "item_id", "epoch_s", "seq")
     moved = with_previous(timed, ["user_id"], ["epoch_s", "seq"], ["item_id", "epoch_s"]).where(
@@ -37,10 +38,9 @@ def followers(events: DataFrame, keep: int = FOLLOWERS, within: int = 30 * MINUT
     steps = moved.select("user_id", F.col("prev1_item_id").alias("item_id"), F.col("item_id").alias("next_id")).distinct(
     ).groupBy("item_id", "next_id").agg(F.count("*").alias("users"))
     out = steps.groupBy("item_id").agg(F.sum("users").alias("out"))
-    into = steps.groupBy("next_id").agg(F.sum("users").alias("into"))
-    weight = F.round(F.col("users") / F.sqrt(F.col("out").cast("double") * F.col("into")), DIGITS)
+    weight = F.round(F.col("users") / F.col("out"), DIGITS)
     best = Window.partitionBy("item_id").orderBy(F.desc("weight"), "next_id")
-    return (steps.join(out, "item_id").join(into, "next_id").select("item_id", "next_id", weight.alias("weight"))
+    return (steps.where(F.col("users") >= least).join(out, "item_id").select("item_id", "next_id", weight.alias("weight"))
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= keep).drop("place"))
 
 

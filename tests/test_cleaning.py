@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from math import sqrt
 
 import pytest
 from compare import rows_of_spark
@@ -37,10 +36,11 @@ def brute(rows, n, latest, popular):
         at.sort()
         steps |= {(user, a[2], b[2]) for a, b in zip(at, at[1:]) if a[2] != b[2] and b[0] - a[0] < 1800}
     users = Counter((a, b) for _, a, b in steps)
-    out, into = Counter(a for _, a, _ in steps), Counter(b for _, _, b in steps)
+    out = Counter(a for _, a, _ in steps)
     follows = defaultdict(list)
     for (a, b), c in users.items():
-        follows[a].append((-round(c / sqrt(out[a] * into[b]), 9), b))
+        if c >= 2:
+            follows[a].append((-round(c / out[a], 9), b))
     visitors = Counter(item for _, item in {(user, x[2]) for user, at in by_user.items() for x in at})
     top = sorted(visitors, key=lambda i: (-visitors[i], i))[:popular]
     found = {}
@@ -64,11 +64,11 @@ def test_recommendations_equal_a_plain_count_of_steps(spark):
     rows += [(9000 + i, 77, i, None, "pv", i) for i in range(60)]  # knows every item
     events = spark.createDataFrame(rows, EVENT)
     got = defaultdict(list)
-    for r in recommendations.recommend(recommendations.looks(events), recommendations.followers(events), 6, 4, 30).orderBy(
-            "user_id", "rank").collect():
+    follows = recommendations.followers(events, least=2)
+    for r in recommendations.recommend(recommendations.looks(events), follows, 6, 4, 30).orderBy("user_id", "rank").collect():
         got[r.user_id].append((r.item_id, pytest.approx(r.score, abs=2e-6)))
     want = brute(rows, 6, 4, 30)
-    assert 77 not in got and want == got
+    assert 77 not in got and want == got and follows.count() > 100
 
 
 def test_no_events_no_recommendations(spark):
