@@ -32,9 +32,9 @@ def band_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right
               width: int | None = None) -> DataFrame:
     """Join rows with equal keys and ``l_t + lower <= r_t <= l_t + upper``.
 
-    ``how`` is ``inner``, ``left_semi`` or ``left_anti``; ``l_t`` and ``r_t``
-    are integer times in the same unit. For an inner join the two sides must
-    not share column names. The bucket columns are dropped from the result.
+    ``how`` is ``inner``, ``left_outer``, ``left_semi`` or ``left_anti``; ``l_t`` and
+    ``r_t`` are integer times in the same unit. Unless only left rows come out, the two
+    sides must not share column names. The bucket columns are dropped from the result.
     """
     if lower > upper:
         raise ValueError("lower bound above upper bound")

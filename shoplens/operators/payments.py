@@ -68,29 +68,27 @@ def reconcile(orders: DataFrame, receipts: DataFrame, before: int = 3, after: in
     A pair matches on tx id when ``receipt - pay`` lies in ``[-before, +after]``
     seconds. Output: the pair columns plus ``outcome`` (``matched``,
     ``unmatched_pay`` or ``unmatched_receipt``); the missing side is NULL.
-    Each part is a band join on (tx id, time bucket), so a tx id reused over
-    the whole history never compares rows that are far apart.
+    Both joins are on (tx id, time bucket), so a tx id reused over the whole
+    history never compares rows that are far apart.
     """
     pays, recs = payments(orders), receipt_rows(receipts)
-    matched = _pairs(band_join(pays, recs, ["tx_id"], ["r_tx_id"], "pay_t", "receipt_t", -before, after))
-    lonely_pays = band_join(pays, recs, ["tx_id"], ["r_tx_id"], "pay_t", "receipt_t", -before, after,
-                            how="left_anti")
-    lonely_recs = band_join(recs, pays, ["r_tx_id"], ["tx_id"], "receipt_t", "pay_t", -after, before,
-                            how="left_anti")
-    return (matched.withColumn("outcome", F.lit(MATCHED))
-            .unionByName(_unmatched_pays(lonely_pays).withColumn("outcome", F.lit(UNMATCHED_PAY)))
-            .unionByName(_unmatched_receipts(lonely_recs).withColumn("outcome", F.lit(UNMATCHED_RECEIPT))))
+    paid = band_join(pays, recs, ["tx_id"], ["r_tx_id"], "pay_t", "receipt_t", -before, after, how="left_outer")
+    lonely = band_join(recs, pays, ["r_tx_id"], ["tx_id"], "receipt_t", "pay_t", -after, before, how="left_anti")
+    return _with_outcomes(paid, lonely)
 
 
 def reconcile_unbounded(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Reconciliation by tx id alone, whatever the times: an audit of the whole history."""
     pays, recs = payments(orders), receipt_rows(receipts)
-    matched = _pairs(pays.join(recs, pays["tx_id"] == recs["r_tx_id"], "inner"))
-    lonely_pays = pays.join(recs, pays["tx_id"] == recs["r_tx_id"], "left_anti")
-    lonely_recs = recs.join(pays, recs["r_tx_id"] == pays["tx_id"], "left_anti")
-    return (matched.withColumn("outcome", F.lit(MATCHED))
-            .unionByName(_unmatched_pays(lonely_pays).withColumn("outcome", F.lit(UNMATCHED_PAY)))
-            .unionByName(_unmatched_receipts(lonely_recs).withColumn("outcome", F.lit(UNMATCHED_RECEIPT))))
+    same = F.col("tx_id") == F.col("r_tx_id")
+    return _with_outcomes(pays.join(recs, same, "left_outer"), recs.join(pays, same, "left_anti"))
+
+
+def _with_outcomes(paid: DataFrame, lonely_receipts: DataFrame) -> DataFrame:
+    """Payments with their receipts, if any, and receipts without a payment, each with its ``outcome``."""
+    outcome = F.when(F.col("receipt_ts").isNull(), UNMATCHED_PAY).otherwise(MATCHED)
+    return _pairs(paid).withColumn("outcome", outcome).unionByName(
+        _unmatched_receipts(lonely_receipts).withColumn("outcome", F.lit(UNMATCHED_RECEIPT)))
 
 
 def hourly_matching(reconciled: DataFrame, size: int = HOUR) -> DataFrame:
