@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import seconds_to_ts
 from shoplens.operators.ordered import DEFAULT_ROWS_PER_BLOCK, with_previous
-from shoplens.operators.windows import HOUR, tumbling_end
+from shoplens.operators.windows import HOUR, MINUTE, tumbling_end
 
-FAIL = "fail"
+FAIL, SUCCESS = "fail", "success"
 CREATE, PAY = "create", "pay"
 PAYED_IN_TIME = "payed successfully"
 PAYED_LATE = "payed but already timeout"
@@ -73,6 +73,27 @@ def login_fail_runs(logins: DataFrame, times: int = 2, within: int = 5,
     )
 
 
+def guessed_logins(logins: DataFrame, fails: int = 3, within: int = 10 * MINUTE,
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Logins that succeed right after ``fails`` or more failures in a row, the last ``fails`` at most ``within`` s before.
+
+    Rows are ordered by ``(epoch_s, seq)``; any other state between them ends a row of failures. Output: ``seq, user_id,
+    ip, fails_since`` (the first of the last ``fails``), ``login_time`` and ``new_address``: whether the user hasn't
+    logged in from this address before.
+    """
+    order = ["epoch_s", "seq"]
+    hits = with_previous(logins.where(seconds_to_ts("epoch_s").isNotNull()), ["user_id"], order, ["login_state", "epoch_s"],
+                         depth=fails, rows_per_block=rows_per_block).where(F.col("login_state") == SUCCESS)
+    for j in range(1, fails + 1):
+        hits = hits.where(F.col(f"prev{j}_login_state") == FAIL)
+    hits = hits.where(F.col("epoch_s") - F.col(f"prev{fails}_epoch_s") <= within)
+    first = logins.where((F.col("login_state") == SUCCESS) & seconds_to_ts("epoch_s").isNotNull()).groupBy(
+        "user_id", "ip").agg(F.min(F.struct(*order)).alias("first"))
+    return hits.join(first, ["user_id", "ip"]).select(
+        "seq", "user_id", "ip", F.timestamp_seconds(f"prev{fails}_epoch_s").alias("fails_since"),
+        F.timestamp_seconds("epoch_s").alias("login_time"), (F.col("first") == F.struct(*order)).alias("new_address"))
+
+
 def order_pay_timeout(orders: DataFrame, within: int = 900) -> DataFrame:
     """Per created order: ``payed`` if its first pay after the first create is under ``within`` s.
 

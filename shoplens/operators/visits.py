@@ -81,3 +81,25 @@ def retention(events: DataFrame) -> DataFrame:
 def item_window_counts(events: DataFrame, size: int = HOUR, slide: int = 5 * MINUTE) -> DataFrame:
     """Page views per item and sliding window: ``item_id, window_end, cnt``."""
     return sliding_counts(events.where(F.col("behavior") == VIEW), ["item_id"], "epoch_s", size, slide)
+
+
+def active_users(events: DataFrame, spans: dict[str, int]) -> DataFrame:
+    """Distinct users of each day and of the days before it: ``day`` and a column for each of ``spans``, in days.
+
+    There is a row for each day with an event. A user counts from a day of activity until the span has passed or the
+    next such day comes, where the user counts anew. So only the users who come and go are added up, by pairs of
+    neighbouring days, and no user is copied to every day that a span covers.
+    """
+    days = _timed(events).groupBy("user_id").agg(
+        F.array_sort(F.collect_set(floor_div("epoch_s", DAY).cast("int"))).alias("days"))
+    neighbours = F.transform("days", lambda day, i: F.struct(day.alias("day"), F.get("days", i + 1).alias("next")))
+    stays = days.select(F.inline(neighbours)).groupBy("day", "next").agg(F.count("*").alias("users"))
+    moves = [F.struct(F.col("day").alias("at"), F.lit("came").alias("move"), "users")] + [
+        F.struct(F.least(F.col("day") + length, "next").alias("at"), F.lit(name).alias("move"), "users")
+        for name, length in spans.items()]
+    by_day = stays.select(F.inline(F.array(*moves))).groupBy("at").agg(*[
+        F.coalesce(F.sum(F.when(F.col("move") == name, F.col("users"))), F.lit(0)).alias(name) for name in ("came", *spans)])
+    so_far = Window.orderBy("at")  # one row per day
+    counts = [F.sum(F.col("came") - F.col(name)).over(so_far).alias(name) for name in spans]
+    return by_day.select("at", "came", *counts).where("came > 0").select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("at")).alias("day"), *spans)

@@ -1,4 +1,4 @@
-"""Named jobs over the login log: repeated-failure alerts."""
+"""Named jobs over the login log: repeated-failure alerts and guessed passwords."""
 
 from __future__ import annotations
 
@@ -40,3 +40,19 @@ FROM (
   FROM login_log WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)
 ) WHERE login_state = 'fail' AND prev_state = 'fail' AND epoch_s - prev_t < 5
 """
+
+
+def guessed_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins right after three failures within ten minutes: someone may have guessed the password."""
+    return sequences.guessed_logins(logins(spark, tables_dir))
+
+
+GUESSED_LOGINS_SQL = f"""
+SELECT seq, user_id, ip, {sql_ts("t3")} AS fails_since, {sql_ts("epoch_s")} AS login_time, nth = 1 AS new_address
+FROM (
+  SELECT *, lag(login_state) OVER w AS s1, lag(login_state, 2) OVER w AS s2, lag(login_state, 3) OVER w AS s3,
+         lag(epoch_s, 3) OVER w AS t3,
+         row_number() OVER (PARTITION BY user_id, ip, login_state ORDER BY epoch_s, seq) AS nth
+  FROM login_log WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)
+) WHERE login_state = 'success' AND s1 = 'fail' AND s2 = 'fail' AND s3 = 'fail' AND epoch_s - t3 <= 600
+"""

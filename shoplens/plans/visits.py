@@ -68,6 +68,18 @@ SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*) AS visitors
 FROM (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM d) GROUP BY ALL
 """
 
+def active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users with any behaviour on each day, in the week and in the four weeks that end with it."""
+    return visits.active_users(behavior(spark, tables_dir), {"daily": 1, "weekly": 7, "monthly": 28})
+
+
+ACTIVE_USERS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, {_DAY_SQL} AS day FROM user_behavior), d AS (SELECT DISTINCT day FROM a)
+SELECT d.day, count(DISTINCT user_id) FILTER (WHERE a.day = d.day) AS daily,
+       count(DISTINCT user_id) FILTER (WHERE a.day > d.day - 7) AS weekly, count(DISTINCT user_id) AS monthly
+FROM d JOIN a ON a.day <= d.day AND a.day > d.day - 28 GROUP BY d.day
+"""
+
 # Growth of each item against the window that ended one hour earlier, ranked in one statement.
 RISING_ITEMS_STATEMENT = """
 SELECT window_end, CAST(rank AS INT) AS rank, item_id, cnt, previous, growth FROM (

@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shoplens.operators import baskets, changes, journeys, marketing, pages
+from shoplens.operators import baskets, changes, journeys, marketing, pages, sequences, visits
 from shoplens.operators import payments as pay
 from shoplens.plans import marketing as marketing_jobs
 from shoplens.plans import pages as page_jobs
@@ -236,3 +236,39 @@ def test_branches_of_odd_urls(spark):
         got = rows(pages.hot_branches(found, percent))
         assert sum(own for *_, own in got) <= 39
     assert set(rows(pages.hot_branches(found))) == plain_branches([(u, T0) for u in urls for _ in range(3)])
+
+
+def test_active_users_over_gaps_and_far_days(spark):
+    """Users that stay away for less than, exactly and more than a week; a time that no timestamp can hold."""
+    days = {1: [0, 1, 6, 13, 14, 40], 2: [0, 7], 3: [0, 8, 9], 4: [27, 28, 56], 5: [100], 6: [-3]}
+    events = [(i, user, 1, 1, "pv", T0 + day * 86400 + i) for i, (user, day) in enumerate(
+        (user, day) for user, found in days.items() for day in found * 2)] + [(99, 7, 1, 1, "pv", 2**63 - 1)]
+    expected = {(date(2026, 3, 2) + timedelta(days=d), *(
+        len({u for u, found in days.items() if any(d - span < x <= d for x in found)}) for span in (1, 7, 28)))
+        for found in days.values() for d in found}
+    found = visits.active_users(spark.createDataFrame(events, EVENT), {"daily": 1, "weekly": 7, "monthly": 28})
+    assert sorted(rows(found)) == sorted(expected)
+    assert rows(visits.active_users(spark.createDataFrame([], EVENT), {"daily": 1})) == []
+
+
+@pytest.mark.parametrize("rows_per_block", [2, 10**6])
+def test_guessed_logins(spark, rows_per_block):
+    """Made-up logins: a state per letter (fail, success, other), a minute apart unless a gap is given."""
+    histories = {1: "fffs", 2: "ffs", 3: "sfffffsfffs", 4: "ffxfs", 5: "fff9s", 6: "fffss", 7: "f1ff8s"}
+    logins, expected = [], []
+    for user, history in histories.items():
+        minute, states = 0, ""
+        for letter in history:
+            if letter.isdigit():
+                minute += int(letter) - 1
+                continue
+            state = {"f": "fail", "s": "success", "x": None}[letter]
+            logins.append((len(logins), user, f"10.0.0.{user}", state, T0 + 60 * minute))
+            states, minute = states + letter, minute + 1
+            if states.endswith("fffs") and logins[-1][4] - logins[-4][4] <= 600:
+                expected.append((len(logins) - 1, user, logins[-4][4], logins[-1][4], states.count("s") == 1))
+    logins.append((999, 1, "10.0.0.1", "success", 2**62))
+    found = sequences.guessed_logins(
+        spark.createDataFrame(logins, "seq long, user_id long, ip string, login_state string, epoch_s long"), rows_per_block=rows_per_block)
+    found = found.selectExpr("seq", "user_id", "unix_seconds(fails_since)", "unix_seconds(login_time)", "new_address")
+    assert sorted(rows(found)) == expected and {u for _, u, *_ in expected} == {1, 3, 6, 7}
