@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans import ingest, pages, payments
+from shoplens.plans import ingest, pages, payments, visits
 from shoplens.plans.common import table
 from shoplens.session import new_run_dir
 from shoplens.streaming import jobs, stateful
@@ -118,6 +118,11 @@ def daily_click_cap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         table(spark, tables_dir, "ad_click_log"), "daily-clicks", stateful.daily_click_cap, by="output"))
 
 
+def ended_visits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of all users, each reported once it is over; those still open at the end of the log aren't."""
+    return _append(table(spark, tables_dir, "user_behavior"), "visits", stateful.ended_visits)
+
+
 def behavior_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the topic in micro-batches with restarts, then read the ingested table back."""
     root = new_run_dir(spark, "ingest")
@@ -260,3 +265,9 @@ SELECT item_id, DATE '1970-01-01' + (epoch_s // 86400)::INTEGER AS day,
        count(*) FILTER (WHERE behavior = 'buy') AS buys
 FROM user_behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY ALL
 """
+
+# Visits are over when thirty minutes, and six hours for late events, have passed since their last event.
+ENDED_VISITS_STREAM_SQL = f"""
+SELECT user_id, session_start, session_end, events, views, bought FROM ({visits.USER_SESSIONS_SQL})
+WHERE epoch(session_end) <= (SELECT max(epoch_s) FROM user_behavior) - 1800 - 6 * 3600
+"""

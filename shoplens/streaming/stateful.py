@@ -1,4 +1,4 @@
-"""Streams whose state Spark keeps: a join of two streams and a counter per key with timers.
+"""Streams whose state Spark keeps: a join of two streams, a counter per key with timers, and visits that are still open.
 
 Spark's watermark follows the largest event time less a delay and moves from one micro-batch to the next.
 It decides when waiting rows and counters go, so state stays bounded however long the stream runs.
@@ -20,7 +20,8 @@ from shoplens.functions.columns import seconds_to_ts, utc_date_with_offset
 from shoplens.operators import payments
 from shoplens.operators.caps import CLICK_WARNING
 from shoplens.operators.marketing import UTC_PLUS_8
-from shoplens.operators.windows import DAY, floor_div
+from shoplens.operators.visits import BUY, VIEW
+from shoplens.operators.windows import DAY, HOUR, MINUTE, floor_div
 
 
 def _with_watermark(rows: DataFrame, time: str, name: str, late: int) -> DataFrame:
@@ -81,6 +82,23 @@ def click_warnings(capped: DataFrame, limit: int = 100, utc_offset: int = UTC_PL
         F.lit(CLICK_WARNING.format(limit=limit)).alias("warning_msg"), "seq")
 
 
+def ended_visits(events: DataFrame, idle: int = 30 * MINUTE, late: int = 6 * HOUR) -> DataFrame:
+    """Each user's visits, once ``idle`` seconds without an event and ``late`` more have passed.
+
+    Output: ``user_id, session_start, session_end, events, views, bought``, as batch sessions have them. An open visit is
+    one row of state, however many events it has. A row that comes more than ``late`` seconds behind the
+    largest time may open a visit of its own or be left out.
+    """
+    room = seconds_to_ts(F.col("epoch_s") + idle).isNotNull()
+    rows = events.where(seconds_to_ts("epoch_s").isNotNull()).where(room).select("user_id", "behavior", "epoch_s")
+    # Spark still joins rows that are exactly a gap apart; times are whole seconds.
+    visit = F.session_window("ts", f"{idle - 1} seconds")
+    return _with_watermark(rows, "epoch_s", "ts", late).groupBy("user_id", visit).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("events"),
+        F.count_if(F.col("behavior") == VIEW).alias("views"),
+        F.coalesce(F.bool_or(F.col("behavior") == BUY), F.lit(False)).alias("bought")).drop("session_window")
+
+
 def append_available(rows: DataFrame, path: str, checkpoint: str, by: str | None = None) -> StreamingQuery:
     """Append what the stream has now to a Parquet table, each row once across restarts, and wait for the end."""
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)

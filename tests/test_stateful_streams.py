@@ -8,7 +8,7 @@ import pytest
 from compare import compare, diff, duck, rows_of_spark
 from pyspark.sql import functions as F
 
-from shoplens.plans import marketing, payments, streams
+from shoplens.plans import marketing, payments, streams, visits
 from shoplens.streaming import stateful
 from shoplens.streaming.daily_items import DailyItemStats
 from shoplens.streaming.microbatch import StateTables
@@ -17,8 +17,11 @@ DAY, T0 = 86400, 1772409600  # 2026-03-02 00:00:00 UTC
 EVENT = "seq long, user_id long, item_id long, category_id int, behavior string, epoch_s long"
 
 
-def test_daily_items_equal_sql(spark, sf001):
-    got, want = compare(streams.daily_item_stats_stream(spark, sf001), duck(sf001), streams.DAILY_ITEM_STATS_STREAM_SQL)
+@pytest.mark.parametrize("job, sql", [
+    (streams.daily_item_stats_stream, streams.DAILY_ITEM_STATS_STREAM_SQL),
+    (streams.ended_visits_stream, streams.ENDED_VISITS_STREAM_SQL)])
+def test_streams_equal_sql(spark, sf001, job, sql):
+    got, want = compare(job(spark, sf001), duck(sf001), sql)
     assert got == want, diff(got, want)
 
 
@@ -96,7 +99,22 @@ def test_counters_of_past_days_are_dropped_and_passing_clicks_stored(spark, tmp_
     assert counters[-1] == 1, counters
 
 
-@pytest.mark.parametrize("name", ["daily_item_stats_stream", "payment_interval_join_stream", "daily_click_cap_stream"])
+def test_visits_are_reported_once_they_are_over(spark, tmp_path):
+    """Visits over restarts, gaps just below and of thirty minutes, slightly late rows, and one visit still open."""
+    times = {1: [0, 1799, 3598, 5398], 2: [0, 1800, 3599], 3: [100, 90, 2500, 2400, 9000], 4: [9000, 50_000]}
+    behaviors = ["pv", "buy", None, "cart"]
+    events = [(user, 1, 1, behaviors[i % 4], T0 + t) for user, found in times.items() for i, t in enumerate(found)]
+    events.sort(key=lambda e: e[4] + 300 * (e[0] == 3))  # user 3 comes up to 300 seconds late
+    events = [(i, *e) for i, e in enumerate(events)] + [(999, 1, 1, 1, "pv", 2**63 - 1)]
+    spark.createDataFrame(events, EVENT).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    batch = visits.user_sessions(spark, str(tmp_path)).drop("items")
+    want = rows_of_spark(batch.where(F.unix_seconds("session_end") < T0 + 50_000))
+    assert sum(want.values()) == 8
+    assert rows_of_spark(streams.ended_visits_stream(spark, str(tmp_path))) == want
+
+
+@pytest.mark.parametrize("name", ["daily_item_stats_stream", "payment_interval_join_stream", "daily_click_cap_stream",
+                                  "ended_visits_stream"])
 def test_empty_logs(spark, sf001, tmp_path, name):
     for log in ("user_behavior", "order_log", "receipt_log", "ad_click_log"):
         spark.read.parquet(f"{sf001}/{log}.parquet").limit(0).write.parquet(str(tmp_path / f"{log}.parquet"))
