@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ends_with_any
-from shoplens.operators.ordered import DEFAULT_ROWS_PER_BLOCK, Blocks, prior_max
+from shoplens.operators.ordered import DEFAULT_ROWS_PER_BLOCK, Blocks, prior_max, with_previous
 from shoplens.operators.ranking import ranked_counts, text_report
 from shoplens.operators.windows import DAY, MINUTE, floor_div, last_window, sliding_counts
 
@@ -141,3 +141,37 @@ def hot_branches(requests: DataFrame, percent: float = 1) -> DataFrame:
     large = counted.join(totals, "day").where(100 * F.col("requests") >= percent * F.col("total"))
     return large.groupBy("day").applyInPandas(
         lambda found: _own_requests(found, percent), "day date, branch string, requests bigint, own_requests bigint")
+
+
+def page_steps(requests: DataFrame, idle: int = 30 * MINUTE, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """from_page, to_page, steps: how often visitors went from one page to the next, ``from_page`` NULL where a visit begins.
+
+    Visitors are known by their user id or, without one (``-``), by their address. A visit ends after ``idle`` seconds
+    without a request. A page is the url up to the first '?'. Requesting the same page again is no step, which also keeps
+    repeated log lines out.
+    """
+    visitor = F.when(F.col("user_id") != "-", F.col("user_id")).otherwise(F.col("ip"))
+    views = with_event_seconds(requests).select(
+        visitor.alias("visitor"), "t", "seq", F.substring_index("url", "?", 1).alias("page"))
+    before = with_previous(views, ["visitor"], ["t", "seq"], ["t", "page"], rows_per_block=rows_per_block)
+    return before.select(
+        F.when(F.col("t") - F.col("prev1_t") < idle, F.col("prev1_page")).alias("from_page"),
+        F.col("page").alias("to_page")).where(~F.col("from_page").eqNullSafe(F.col("to_page"))).groupBy(
+        "from_page", "to_page").agg(F.count("*").alias("steps"))
+
+
+def page_flows(steps: DataFrame) -> DataFrame:
+    """``steps`` with those that leave the site (``to_page`` NULL), and each one's share of all that leave its page.
+
+    Whoever comes to a page also leaves it, so a page's exits are the steps to it less the steps from it.
+    """
+    arrived = steps.groupBy(F.col("to_page").alias("from_page")).agg(F.sum("steps").alias("arrived"))
+    left = steps.where("from_page is not null").groupBy("from_page").agg(F.sum("steps").alias("gone"))
+    exits = arrived.join(left, "from_page", "left").select(
+        "from_page", F.lit(None).cast("string").alias("to_page"),
+        (F.col("arrived") - F.coalesce("gone", F.lit(0))).alias("steps")).where("steps > 0")
+    visits = steps.where("from_page is null").groupBy("from_page").agg(F.sum("steps").alias("arrived"))
+    totals = arrived.unionByName(visits).withColumnRenamed("from_page", "_page")
+    flows = steps.unionByName(exits)
+    return flows.join(totals, flows["from_page"].eqNullSafe(totals["_page"])).select(
+        "from_page", "to_page", "steps", (F.col("steps") / F.col("arrived")).alias("share"))

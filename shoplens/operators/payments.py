@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import seconds_to_ts
 from shoplens.operators.matching import band_join
+from shoplens.operators.sequences import CREATE
 from shoplens.operators.windows import HOUR, MINUTE, first_window, tumbling_end
 
 MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatched_receipt"
@@ -117,3 +118,26 @@ def delay_percentiles(orders: DataFrame, receipts: DataFrame, size: int = HOUR,
         "pay_channel", seconds_to_ts(F.col("e") * slide).alias("window_end"), "pairs",
         F.kll_sketch_get_quantile_bigint("delays", F.lit(0.5)).alias("median_s"),
         F.kll_sketch_get_quantile_bigint("delays", F.lit(0.99)).alias("p99_s")).where(F.col("window_end").isNotNull())
+
+
+def refunds(orders: DataFrame, receipts: DataFrame, within: int = 15 * MINUTE) -> DataFrame:
+    """order_id, tx_id, paid_at, pay_channel, reason: what customers were charged without owing it.
+
+    A transaction with a receipt is one charge, however often it is logged, on the order that used it first. An order owes
+    one charge, made under ``within`` s after its creation. Its first charge goes back if it came later (``paid late``) or
+    the order was never created (``no order``), every other one always (``paid again``). pay_channel is that of the
+    first receipt.
+    """
+    received = receipt_rows(receipts).groupBy(F.col("r_tx_id").alias("tx_id")).agg(
+        F.min_by("pay_channel", F.struct("receipt_t", "receipt_seq")).alias("pay_channel"))
+    used = payments(orders).groupBy("tx_id").agg(F.min(F.struct("pay_t", "pay_seq", "order_id")).alias("_use"))
+    charges = used.select("tx_id", "_use.*").join(received, "tx_id")
+    first = charges.groupBy("order_id").agg(F.min(F.struct("pay_t", "pay_seq")).alias("_first"))
+    created = orders.where((F.col("event_type") == CREATE) & seconds_to_ts("epoch_s").isNotNull()).groupBy(
+        "order_id").agg(F.min("epoch_s").alias("_created"))
+    reason = (F.when(F.struct("pay_t", "pay_seq") != F.col("_first"), "paid again")
+              .when(F.col("_created").isNull(), "no order")
+              .when(F.col("pay_t") >= F.col("_created") + within, "paid late"))
+    return charges.join(first, "order_id").join(created, "order_id", "left").select(
+        "order_id", "tx_id", F.timestamp_seconds("pay_t").alias("paid_at"), "pay_channel", reason.alias("reason")).where(
+        "reason is not null")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import ordered, pages
 from shoplens.plans.common import sql_ts, store_outputs, table
+from shoplens.session import new_run_dir
 from shoplens.sources import lines
-from shoplens.sources.outputs import output
+from shoplens.sources.outputs import output, write_table
 
 
 def parsed_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +130,31 @@ GROUP BY window_end
 def hot_url_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the branches of the site that draw one percent of its page requests beyond their own busy branches."""
     return pages.hot_branches(pages.page_requests(requests(spark, tables_dir)))
+
+
+def page_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where visitors go from each page: the next page or off the site, and on which pages visits begin."""
+    steps = pages.page_steps(pages.page_requests(requests(spark, tables_dir)))
+    return pages.page_flows(write_table(steps, new_run_dir(spark, "page-steps")))
+
+
+PAGE_FLOWS_SQL = f"""
+WITH v AS (
+  SELECT *, lag(page) OVER w AS last_page, t - lag(t) OVER w < 1800 AS same_visit
+  FROM (SELECT CASE user_id WHEN '-' THEN ip ELSE user_id END AS visitor, seq, epoch(ts)::BIGINT AS t,
+               string_split(url, '?')[1] AS page
+        FROM ({PARSE_ACCESS_LINES_SQL}) WHERE {_KEPT})
+  WINDOW w AS (PARTITION BY visitor ORDER BY t, seq)
+), s AS (
+  SELECT *, lead(page) OVER w AS next_page, lead(from_page) OVER w AS next_from
+  FROM (SELECT *, CASE WHEN same_visit THEN last_page END AS from_page FROM v)
+  WHERE from_page IS DISTINCT FROM page
+  WINDOW w AS (PARTITION BY visitor ORDER BY t, seq)
+), f AS (
+  SELECT from_page, page AS to_page FROM s
+  UNION ALL
+  SELECT page, NULL FROM s WHERE next_page IS NULL OR next_from IS NULL
+)
+SELECT from_page, to_page, count(*) AS steps, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM f GROUP BY from_page, to_page
+"""

@@ -77,3 +77,22 @@ FROM ({PAYMENT_RECONCILIATION_SQL}) GROUP BY ALL
 def receipt_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 99th percentile of each payment channel's receipt delay over the last hour, every five minutes."""
     return payments.delay_percentiles(*_inputs(spark, tables_dir))
+
+
+def payments_to_refund(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges to pay back: orders paid twice, paid after they had timed out, or never placed."""
+    return payments.refunds(*_inputs(spark, tables_dir))
+
+
+PAYMENTS_TO_REFUND_SQL = f"""
+WITH r AS (
+  SELECT rtx, pay_channel FROM ({_RECS_SQL}) QUALIFY row_number() OVER (PARTITION BY rtx ORDER BY rt, receipt_seq) = 1
+), u AS (
+  SELECT * FROM ({_PAYS_SQL}) QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY pt, pay_seq) = 1
+), c AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY pt, pay_seq) AS nth FROM u JOIN r ON rtx = tx_id
+), o AS (SELECT order_id, min(epoch_s) AS created FROM order_log WHERE event_type = 'create' GROUP BY order_id)
+SELECT order_id, tx_id, {sql_ts("pt")} AS paid_at, pay_channel,
+       CASE WHEN nth > 1 THEN 'paid again' WHEN created IS NULL THEN 'no order' ELSE 'paid late' END AS reason
+FROM c LEFT JOIN o USING (order_id) WHERE nth > 1 OR created IS NULL OR pt >= created + 900
+"""

@@ -272,3 +272,34 @@ def test_guessed_logins(spark, rows_per_block):
         spark.createDataFrame(logins, "seq long, user_id long, ip string, login_state string, epoch_s long"), rows_per_block=rows_per_block)
     found = found.selectExpr("seq", "user_id", "unix_seconds(fails_since)", "unix_seconds(login_time)", "new_address")
     assert sorted(rows(found)) == expected and {u for _, u, *_ in expected} == {1, 3, 6, 7}
+
+
+def test_page_flows(spark):
+    """Reloads and repeated lines are no steps, an idle half hour ends a visit, and block edges change nothing."""
+    seen = [("u", 0, "/"), ("u", 10, "/a?x=1"), ("u", 10, "/a?x=1"), ("u", 1809, "/b"), ("u", 3609, "/b"), ("u", 3700, "/"),
+            ("-", 5, "/a"), ("-", 6, "/")]
+    requests = spark.createDataFrame(
+        [(i, "10.0.0.1" if user == "-" else f"10.0.0.{i}", user, datetime.fromtimestamp(T0 + t, timezone.utc), "GET", url)
+         for i, (user, t, url) in enumerate(seen)], "seq long, ip string, user_id string, ts timestamp, method string, url string")
+    want = {(None, "/", 1, 1 / 3), (None, "/b", 1, 1 / 3), (None, "/a", 1, 1 / 3), ("/", "/a", 1, 1 / 3), ("/", None, 2, 2 / 3),
+            ("/a", "/b", 1, 1 / 2), ("/a", "/", 1, 1 / 2), ("/b", None, 1, 1 / 2), ("/b", "/", 1, 1 / 2)}
+    for size in (2, 100):
+        assert set(rows(pages.page_flows(pages.page_steps(requests, rows_per_block=size)))) == want
+    assert not rows(pages.page_flows(pages.page_steps(requests.limit(0))))
+
+
+def test_refunds(spark):
+    """One charge per order is owed, if it comes in time; others go back. Transactions without a receipt charged nothing."""
+    orders = [(1, 1, "create", "", 0), (2, 1, "pay", "a", 899), (3, 1, "pay", "a", 950), (4, 1, "pay", "b", 899),
+              (5, 2, "create", None, 0), (6, 2, "pay", "c", 900), (7, 2, "pay", "unreceived", 5), (8, 3, "pay", "d", 7),
+              (9, 4, "create", "", 0), (10, 4, "pay", "a", 1000), (11, 4, "pay", "e", 2**62)]
+    receipts = [(1, "a", "wechat", 900), (2, "b", None, 900), (3, "b", "alipay", 901), (4, "c", "alipay", 0),
+                (5, "d", "card", 9), (6, "e", "card", 9), (7, "stray", "card", 9)]
+    events = spark.createDataFrame([(s, o, k, tx, T0 + t) for s, o, k, tx, t in orders],
+                                   "seq long, order_id long, event_type string, tx_id string, epoch_s long")
+    received = spark.createDataFrame([(s, tx, c, T0 + t) for s, tx, c, t in receipts],
+                                     "seq long, tx_id string, pay_channel string, epoch_s long")
+    found = pay.refunds(events, received)
+    assert {(r.order_id, r.tx_id, r.pay_channel, r.reason) for r in found.collect()} == {
+        (1, "b", None, "paid again"), (2, "c", "alipay", "paid late"), (3, "d", "card", "no order")}
+    assert not rows(pay.refunds(events.limit(0), received)) and not rows(pay.refunds(events, received.limit(0)))
