@@ -284,7 +284,8 @@ def test_page_flows(spark):
     want = {(None, "/", 1, 1 / 3), (None, "/b", 1, 1 / 3), (None, "/a", 1, 1 / 3), ("/", "/a", 1, 1 / 3), ("/", None, 2, 2 / 3),
             ("/a", "/b", 1, 1 / 2), ("/a", "/", 1, 1 / 2), ("/b", None, 1, 1 / 2), ("/b", "/", 1, 1 / 2)}
     for size in (2, 100):
-        assert set(rows(pages.page_flows(pages.page_steps(requests, rows_per_block=size)))) == want
+        steps = pages.page_steps(requests, rows_per_block=size).persist()
+        assert set(rows(pages.page_flows(steps))) == want
     assert not rows(pages.page_flows(pages.page_steps(requests.limit(0))))
 
 
