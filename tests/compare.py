@@ -36,6 +36,8 @@ def _norm(v):
         return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, bool):
         return v
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and v.is_integer():
         return int(v)
     return v
