@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from shoplens.operators.marketing import UTC_PLUS_8
 from shoplens.operators.visits import BUY, VIEW
 from shoplens.operators.windows import DAY, HOUR, MINUTE, floor_div
 
+#: Counters of one day are kept in so many groups, each updated at once.
+COUNTER_GROUPS = 1024
+
 
 def _with_watermark(rows: DataFrame, time: str, name: str, late: int) -> DataFrame:
     """Add event time ``name``; a row up to ``late`` seconds behind the largest time is still on time."""
@@ -44,11 +48,14 @@ def interval_pairs(orders: DataFrame, receipts: DataFrame, lower: int = 3, upper
     return pays.join(found, partner).select(*payments.PAIR_COLUMNS)
 
 
-def daily_click_cap(clicks: DataFrame, limit: int = 100, utc_offset: int = UTC_PLUS_8, late: int = 3600) -> DataFrame:
+def daily_click_cap(clicks: DataFrame, limit: int = 100, utc_offset: int = UTC_PLUS_8, late: int = 3600,
+                    groups: int = COUNTER_GROUPS) -> DataFrame:
     """The first ``limit`` clicks per user, ad and local day, and the next, which raises a warning.
 
     Output: the columns of ``clicks`` that are named below, ``click_no`` in order of ``seq``, and ``output``,
-    ``clicks`` or ``warnings``. A counter has a timer at the end of its day and is gone after that.
+    ``clicks`` or ``warnings``. The counters of a day are kept in up to ``groups`` maps by a hash of user and ad, as
+    most of them count few clicks. A map has a timer at the end of its day and is gone after that. ``groups`` stays
+    the same for as long as a checkpoint is used.
     """
     columns = ["seq", "user_id", "ad_id", "province", "city", "epoch_s"]
     fields = "seq long, user_id long, ad_id long, province string, city string, epoch_s long, click_no long"
@@ -57,21 +64,33 @@ def daily_click_cap(clicks: DataFrame, limit: int = 100, utc_offset: int = UTC_P
         if state.hasTimedOut:
             state.remove()
             return
-        before = state.get[0] if state.exists else 0
-        count, first = before, None
+        before = state.get[0] if state.exists else {}
+
+        def first_clicks(found: list[pd.DataFrame]) -> pd.DataFrame:
+            rows = pd.concat(found).sort_values("seq")
+            earlier = np.array([before.get(counter, 0) for counter in rows["counter"]], np.int64)
+            rows["click_no"] = earlier + rows.groupby("counter").cumcount() + 1
+            return rows[rows["click_no"] <= limit + 1]
+
+        found, held, new = [], 0, 0
         for part in parts:
-            count += len(part)
-            first = part if first is None else pd.concat([first, part])
-            first = first.nsmallest(max(0, limit + 1 - before), "seq")  # no more rows of a key are ever held
-        state.update((min(count, limit + 1),))
-        state.setTimeoutTimestamp(((int(key[2]) + 1) * DAY - utc_offset) * 1000)
-        yield first[columns].assign(click_no=range(before + 1, before + 1 + len(first)))
+            found.append(part)
+            new += len(part)
+            if new > held:  # of a counter, no more rows than it lets pass are held for long
+                found = [first_clicks(found)]
+                held, new = len(found[0]), 0
+        first = first_clicks(found)
+        state.update((before | dict(zip(first["counter"], first["click_no"].tolist())),))
+        state.setTimeoutTimestamp(((int(key[1]) + 1) * DAY - utc_offset) * 1000)
+        yield first[[*columns, "click_no"]]
 
     room = seconds_to_ts(F.col("epoch_s") + 2 * DAY).isNotNull() & seconds_to_ts(F.col("epoch_s") - 2 * DAY).isNotNull()
     rows = clicks.where(seconds_to_ts("epoch_s").isNotNull()).where(room).select(
-        *columns, floor_div(F.col("epoch_s") + utc_offset, DAY).alias("day_no"))
-    numbered = _with_watermark(rows, "epoch_s", "ts", late).groupBy("user_id", "ad_id", "day_no").applyInPandasWithState(
-        step, fields, "n long", "append", GroupStateTimeout.EventTimeTimeout)
+        *columns, floor_div(F.col("epoch_s") + utc_offset, DAY).alias("day_no"),
+        F.struct("user_id", "ad_id").cast("string").alias("counter"),
+        F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(groups)).alias("counters"))
+    numbered = _with_watermark(rows, "epoch_s", "ts", late).groupBy("counters", "day_no").applyInPandasWithState(
+        step, fields, "clicks map<string, long>", "append", GroupStateTimeout.EventTimeTimeout)
     return numbered.withColumn("output", F.when(F.col("click_no") > limit, "warnings").otherwise("clicks"))
 
 

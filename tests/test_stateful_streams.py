@@ -99,6 +99,22 @@ def test_counters_of_past_days_are_dropped_and_passing_clicks_stored(spark, tmp_
     assert counters[-1] == 1, counters
 
 
+def test_many_counters_share_few_rows_of_state(spark, tmp_path):
+    """Every user has a counter of their own, over a restart and with clicks in any order, however few groups hold them."""
+    fields = "seq long, user_id long, ad_id long, province string, city string, epoch_s long"
+    for part in range(2):
+        rows = [(10_000 * part + 300 * i + user, user, 9, "north", None, T0 + i) for i in (1, 0) for user in range(300)]
+        spark.createDataFrame(rows, fields).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(fields).parquet(str(tmp_path / "in"))
+        query = stateful.append_available(stateful.daily_click_cap(stream, limit=2, groups=8), str(tmp_path / "out"),
+                                          str(tmp_path / "checkpoint"), by="output")
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 8
+    stored = spark.read.parquet(str(tmp_path / "out")).select("user_id", "click_no", "seq", "output")
+    assert sorted(tuple(r) for r in stored.collect()) == [
+        (user, no, seq + user, output) for user in range(300)
+        for no, seq, output in ((1, 0, "clicks"), (2, 300, "clicks"), (3, 10_000, "warnings"))]
+
+
 def test_visits_are_reported_once_they_are_over(spark, tmp_path):
     """Visits over restarts, gaps just below and of thirty minutes, slightly late rows, and one visit still open."""
     times = {1: [0, 1799, 3598, 5398], 2: [0, 1800, 3599], 3: [100, 90, 2500, 2400, 9000], 4: [9000, 50_000]}
