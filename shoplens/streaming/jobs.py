@@ -364,10 +364,8 @@ class OrderPayTimeout:
         self.tables, self.within = tables, within
         self.done = KeyedState(tables, "done", ["order_id"], _schema(("order_id", LongType())))
 
-    def _timeout(self, pending: DataFrame) -> DataFrame:
-        deadline = (F.col("ct") + F.lit(self.within)) * F.lit(1000)
-        return pending.select("order_id", F.concat(F.lit(sequences.TIMEOUT), deadline.cast("string"))
-                              .alias("result_state"))
+    def _timeout(self) -> F.Column:
+        return F.concat(F.lit(sequences.TIMEOUT), ((F.col("ct") + F.lit(self.within)) * F.lit(1000)).cast("string"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = _timed(batch).persist()
@@ -381,30 +379,30 @@ class OrderPayTimeout:
                    .join(done, "order_id", "left_anti").join(pending.select("order_id"), "order_id", "left_anti")
                    .groupBy("order_id").agg(F.min(F.struct("t", "seq")).alias("c"))
                    .select("order_id", F.col("c.t").alias("ct"), F.col("c.seq").alias("cs")))
-        open_orders = pending.unionByName(creates)
-        pays = on_time.where(F.col("event_type") == sequences.PAY).select("order_id", "t", "seq")
-        first_pay = (pays.join(open_orders, "order_id")
-                     .where((F.col("t") > F.col("ct")) | ((F.col("t") == F.col("ct")) & (F.col("seq") > F.col("cs"))))
-                     .groupBy("order_id", "ct").agg(F.min("t").alias("pt")))
-        paid = first_pay.select("order_id", F.when(F.col("pt") < F.col("ct") + self.within, F.lit("payed"))
-                                .otherwise(F.concat(F.lit(sequences.TIMEOUT),
-                                                    ((F.col("ct") + self.within) * 1000).cast("string")))
-                                .alias("result_state"))
-        still = open_orders.join(first_pay.select("order_id"), "order_id", "left_anti")
-        expired = still.where(F.lit(clock).isNotNull() & (F.col("ct") + self.within <= F.lit(clock)))
-        results = paid.unionByName(self._timeout(expired)).persist()
+        open_orders = pending.unionByName(creates).alias("o")
+        pays = on_time.where(F.col("event_type") == sequences.PAY).select("order_id", "t", "seq").alias("p")
+        after = F.struct("p.t", "p.seq") > F.struct(F.col("o.ct").alias("t"), F.col("o.cs").alias("seq"))
+        first_pay = (open_orders.join(pays, (F.col("o.order_id") == F.col("p.order_id")) & after, "left")
+                     .groupBy("o.order_id", "ct", "cs").agg(F.min("p.t").alias("pt")))
+        deadline = F.col("ct") + F.lit(self.within)
+        expired = deadline <= F.lit(clock).cast("long")
+        # Every output below takes its rows from here; computing them anew for each took most of a batch's time.
+        orders = first_pay.withColumn("result_state", F.when(F.col("pt") < deadline, F.lit("payed"))
+                                      .when(F.col("pt").isNotNull() | expired, self._timeout())).persist()
+        results = orders.where("result_state is not null").select(*self.OUT.names)
         in_time = F.col("result_state") == "payed"
         self.tables.emit(self.name, batch_id, results.where(in_time))
         self.tables.emit(f"{self.name}_timeouts", batch_id, results.where(~in_time))
         self.done.put(batch_id, results)
-        self.tables.save("pending", batch_id, still.join(expired.select("order_id"), "order_id", "left_anti"))
-        results.unpersist()
+        self.tables.save("pending", batch_id, orders.where("result_state is null").select(*self.PENDING.names))
+        orders.unpersist()
         batch.unpersist()
 
     def result(self) -> DataFrame:
         emitted = self.tables.output(self.name, self.OUT).unionByName(
             self.tables.output(f"{self.name}_timeouts", self.OUT)).drop("batch_id")
-        return emitted.unionByName(self._timeout(self.tables.latest("pending", self.PENDING)))
+        pending = self.tables.latest("pending", self.PENDING)
+        return emitted.unionByName(pending.select("order_id", self._timeout().alias("result_state")))
 
 
 def ingest_topic(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str):

@@ -144,6 +144,20 @@ def test_timeouts_have_an_output_of_their_own(spark, tmp_path):
         job.name: [1], f"{job.name}_timeouts": [2]}
 
 
+@pytest.mark.parametrize("kind, fields, rows, most", [
+    (jobs.OrderPayTimeout, "seq long, order_id long, event_type string, tx_id string, epoch_s long",
+     [(1, 1, "create", "", 0), (2, 2, "create", "", 0), (3, 1, "pay", "a", 5)], 45)])
+def test_outputs_of_a_batch_share_its_work(spark, tmp_path, kind, fields, rows, most):
+    job, context = kind(StateTables(spark, str(tmp_path))), spark.sparkContext
+    try:
+        for batch in range(2):
+            context.setJobGroup(f"{job.name}-{batch}", "one batch")
+            job.process(spark.createDataFrame([(10 * batch + r[0], *r[1:-1], 1772409600 + r[-1]) for r in rows], fields), batch)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(f"{job.name}-1")) <= most
+
+
 def test_keyed_state_reads_as_few_files_late_as_early(spark, tmp_path):
     schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
     state = KeyedState(StateTables(spark, str(tmp_path)), "state", ["k"], schema, buckets=4, merged_every=3)
