@@ -33,6 +33,19 @@ def ranked_counts(counts: DataFrame, key: str, n: int, window_col: str = "window
     return ranked.select(window_col, F.col("rank").cast("int").alias("rank"), key, count_col)
 
 
+def leading_counts(counts: DataFrame, n: int, window_col: str, count_col: str = "cnt") -> DataFrame:
+    """The rows that can be among the ``n`` largest counts of their window, ties included.
+
+    Most keys have one of a few small counts. How many keys have each count is found without sorting them, and
+    a ranking of what is left then sorts few rows. ``counts`` is read twice, so it should be stored.
+    """
+    larger = F.sum("_keys").over(Window.partitionBy(window_col).orderBy(F.desc(count_col)).rowsBetween(
+        Window.unboundedPreceding, -1))
+    least = (counts.groupBy(window_col, count_col).agg(F.count("*").alias("_keys")).withColumn("_larger", larger)
+             .where(F.coalesce("_larger", F.lit(0)) < n).groupBy(window_col).agg(F.min(count_col).alias("_least")))
+    return counts.join(F.broadcast(least), window_col).where(F.col(count_col) >= F.col("_least")).drop("_least")
+
+
 def text_report(ranked: DataFrame, key: str, count_col: str = "cnt", window_col: str = "window_end",
                 key_label: str | None = None, count_label: str | None = None,
                 rule: str = "=" * 20) -> DataFrame:

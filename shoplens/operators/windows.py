@@ -60,17 +60,21 @@ def last_window(t: str | Column, size: int, slide: int) -> Column:
 
 
 def interval_counts(rows: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
-                    block_len: int = 4096) -> DataFrame:
+                    block_len: int = 4096, counted: DataFrame | None = None) -> DataFrame:
     """Per key and integer index ``e``, the number of rows with ``lo <= e <= hi``.
 
     Returns ``keys..., e, cnt`` for every index with ``cnt > 0``. Rows with
-    ``lo > hi`` (no admissible window) count nowhere.
+    ``lo > hi`` (no admissible window) count nowhere. ``counted``, rows of the
+    same form, are earlier counts to go on from.
     """
     keys = list(keys)
     L = int(block_len)
     ranges = (rows.select(*keys, lo.cast("bigint").alias("_lo"), hi.cast("bigint").alias("_hi"))
               .where(F.col("_lo") <= F.col("_hi"))
               .groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_c")))
+    if counted is not None:
+        ranges = ranges.unionByName(counted.select(
+            *keys, F.col("e").alias("_lo"), F.col("e").alias("_hi"), F.col("cnt").alias("_c")))
     # Split each range at block edges; with block_len >= the range length a
     # range falls into at most two blocks.
     pieces = ranges.select(

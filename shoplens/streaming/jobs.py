@@ -27,7 +27,7 @@ from shoplens.functions.columns import millis_to_ts, seconds_to_ts
 from shoplens.operators import caps, matching, pages, sequences, traffic
 from shoplens.operators import payments as pay
 from shoplens.operators.marketing import without_uninstalls
-from shoplens.operators.ranking import ranked_counts
+from shoplens.operators.ranking import leading_counts, ranked_counts
 from shoplens.operators.windows import first_window, floor_div, interval_counts, last_window
 from shoplens.sources import lines, topic
 from shoplens.streaming.microbatch import KeyedState, StateTables, carried_clock, save_clock, with_arrival_watermark
@@ -82,11 +82,9 @@ class WindowCounts:
 
     def step(self, batch_id: int, rows: DataFrame, clock: int | None) -> DataFrame:
         """Add counts of ``rows`` (with ``t`` and ``m``); return the windows that closed."""
-        new = interval_counts(rows, self.keys, self._first_open(), last_window("t", self.size, self.slide),
-                              block_len=max(8 * self.size // self.slide, 64))
-        prev = self.tables.previous(f"{self.name}_open", batch_id, self.schema)
-        merged = (prev.unionByName(new).groupBy(*self.keys, "e")
-                  .agg(F.sum("cnt").cast("long").alias("cnt")))
+        merged = interval_counts(rows, self.keys, self._first_open(), last_window("t", self.size, self.slide),
+                                 block_len=max(8 * self.size // self.slide, 64),
+                                 counted=self.tables.previous(f"{self.name}_open", batch_id, self.schema))
         closes = (F.col("e") * F.lit(self.slide) + F.lit(self.margin) <= F.lit(clock)) if clock is not None \
             else F.lit(False)
         saved = self.tables.save(f"{self.name}_merged", batch_id, merged)
@@ -562,20 +560,18 @@ class TopItemsChangelog:
         carried = carried_clock(self.tables, "clock", batch_id)
         rows = with_arrival_watermark(batch, "seq", "t", carried)
         clock = save_clock(self.tables, "clock", batch_id, batch, "t", carried)
-        views = traffic.page_views(rows)
-        touched = self.counts.touched(views).persist()
-        self.counts.step(batch_id, views, clock)
+        self.counts.step(batch_id, traffic.page_views(rows), clock)
         merged = self.tables.previous(f"{self.name}_merged", batch_id + 1, self.counts.schema)
-        fresh_counts = _with_end(merged.join(touched, "e", "left_semi"), self.slide)
-        fresh = ranked_counts(fresh_counts, "item_id", self.n)
-        touched_ends = _with_end(touched, self.slide).select("window_end")
-        old = self.rankings.before(batch_id, touched_ends)
+        # Rankings are few rows; each is used several times below.
+        leading = leading_counts(merged, self.n, "e")
+        fresh = ranked_counts(_with_end(leading, self.slide), "item_id", self.n).persist()
+        old = self.rankings.before(batch_id, fresh).persist()
         changes = (old.exceptAll(fresh).withColumn("is_add", F.lit(False))
                    .unionByName(fresh.exceptAll(old).withColumn("is_add", F.lit(True))))
         self.tables.emit(self.name, batch_id, changes.select(*self.OUT.fieldNames()))
         self.rankings.put(batch_id, fresh)
-        touched.unpersist()
-        batch.unpersist()
+        for kept in (old, fresh, batch):
+            kept.unpersist()
 
     def changelog(self) -> DataFrame:
         return self.tables.output(self.name, self.OUT)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.operators import payments as pay
+from shoplens.operators.ranking import leading_counts, ranked_counts
 from shoplens.plans import orders, streams
 from shoplens.streaming import jobs
 from shoplens.streaming.microbatch import KeyedState, StateTables
@@ -146,7 +147,9 @@ def test_timeouts_have_an_output_of_their_own(spark, tmp_path):
 
 @pytest.mark.parametrize("kind, fields, rows, most", [
     (jobs.OrderPayTimeout, "seq long, order_id long, event_type string, tx_id string, epoch_s long",
-     [(1, 1, "create", "", 0), (2, 2, "create", "", 0), (3, 1, "pay", "a", 5)], 45)])
+     [(1, 1, "create", "", 0), (2, 2, "create", "", 0), (3, 1, "pay", "a", 5)], 45),
+    (jobs.TopItemsChangelog, "seq long, user_id long, item_id long, category_id int, behavior string, epoch_s long",
+     [(1, 1, 1, 1, "pv", 0), (2, 1, 2, 1, "pv", 0), (3, 2, 1, 1, "pv", 5)], 35)])
 def test_outputs_of_a_batch_share_its_work(spark, tmp_path, kind, fields, rows, most):
     job, context = kind(StateTables(spark, str(tmp_path))), spark.sparkContext
     try:
@@ -158,6 +161,14 @@ def test_outputs_of_a_batch_share_its_work(spark, tmp_path, kind, fields, rows,
     assert 0 < len(context.statusTracker().getJobIdsForGroup(f"{job.name}-1")) <= most
 
 
+def test_leading_counts_keep_every_ranked_row(spark):
+    counts = [(w, item, 1 + (item * w) % 7 // 2) for w in (1, 2, 3) for item in range(20)] + [(4, 1, 9), (4, 2, 1)]
+    rows = spark.createDataFrame(counts, "window_end long, item_id long, cnt long")
+    left = leading_counts(rows, 3, "window_end")
+    assert left.count() < rows.count()
+    assert rows_of_spark(ranked_counts(left, "item_id", 3)) == rows_of_spark(ranked_counts(rows, "item_id", 3))
+
+
 def test_keyed_state_reads_as_few_files_late_as_early(spark, tmp_path):
     schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
     state = KeyedState(StateTables(spark, str(tmp_path)), "state", ["k"], schema, buckets=4, merged_every=3)
