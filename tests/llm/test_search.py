@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from plain_words import ALPHANUMERIC, words_of
 
@@ -57,3 +60,32 @@ def test_scores_equal_when_rounded_are_ties(spark, documents, k):
 def test_an_empty_corpus_has_no_matches(spark, documents):
     asked = spark.createDataFrame([(1, "a")], "query_id long, text string")
     assert search.search(documents([]), asked).count() == 0
+
+
+@pytest.mark.parametrize("postings", [1, 1 << 18])
+def test_a_shard_scores_many_queries_at_once(monkeypatch, postings):
+    n, k, calls = 300, 3, []
+    rng = np.random.default_rng(5)
+    counts = rng.integers(0, 4, (40, n)) * (rng.random((40, n)) < np.linspace(0.01, 0.5, 40)[:, None])
+    counts[:, 0] += 1
+    terms, docs = np.nonzero(counts)
+    shard = search.Shard(np.arange(n), counts.sum(axis=0), np.arange(40, dtype=np.uint64),
+                         np.searchsorted(terms, np.arange(41)), docs.astype(np.int32), counts[terms, docs])
+    weights = rng.random((200, 40))
+    queries = (np.arange(200), np.arange(201) * 40, shard.terms, np.tile(np.arange(40), 200), weights.ravel())
+    monkeypatch.setattr(search, "POSTINGS", postings)
+    best = search.Shard.best
+    monkeypatch.setattr(search.Shard, "best", lambda *given: calls.append(1) or best(*given))
+    run = search._searcher(SimpleNamespace(value=queries), SimpleNamespace(value=np.zeros((200, k))), 20.0)
+    found = pa.Table.from_batches(run([pa.RecordBatch.from_pydict({"shard": [search.pickle.dumps(shard)]})]))
+    scale = search.K1 * (1 - search.B + search.B * counts.sum(axis=0) / 20)
+    scores = np.round(weights @ (counts * (search.K1 + 1) / (counts + scale)), search.DIGITS)
+    assert found["doc_id"].to_numpy().reshape(200, k).tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :k].tolist()
+    assert len(calls) == 1
+
+
+def test_rows_of_the_same_query_add_up(spark, documents):
+    rows = [(i, "a " * (i % 4) + "b " * (i % 3) + f"c{i}") for i in range(30)]
+    asked = spark.createDataFrame([(1, "a b"), (1, "a c7")], "query_id long, text string")
+    found = search.search(documents(rows), asked, k=5).orderBy("rank").collect()
+    assert [(r.doc_id, pytest.approx(r.score, abs=2e-6)) for r in found] == brute(rows, "a b a c7", 5)
