@@ -84,6 +84,22 @@ def test_a_shard_scores_many_queries_at_once(monkeypatch, postings):
     assert len(calls) == 1
 
 
+def test_single_precision_only_sorts_out_what_cannot_be_among_the_best():
+    n, k, weight = 60, 3, 1000.0
+    lengths = 10**8 + 10 * np.random.default_rng(2).permutation(n)  # impacts differ beyond single precision
+    shard = search.Shard(np.arange(n), lengths, np.arange(1, dtype=np.uint64), np.array([0, n]),
+                         np.arange(n, dtype=np.int32), np.ones(n, np.int32))
+    shard.ready(1e8)
+    assert shard.rough.dtype == np.float32 and len(np.unique(shard.rough)) < n
+    scores = np.round(weight * (search.K1 + 1) / (1 + search.K1 * (1 - search.B + search.B * lengths / 1e8)), search.DIGITS)
+    order = np.argsort(-scores)
+    known = np.array([0, scores[order[1]], 1e6])  # nothing, the second best score, and more than any document has
+    query, rank, docs, found = shard.best(np.arange(3), np.zeros(3, int), np.full(3, weight), known, k)
+    assert (query.tolist(), rank.tolist()) == ([0, 0, 0, 1, 1], [0, 1, 2, 0, 1])
+    assert docs.tolist() == [*order[:3], *order[:2]] and found.tolist() == scores[docs].tolist()
+    assert not len(shard.best(np.arange(1), np.zeros(1, int), np.full(1, weight), known[2:], k)[0])
+
+
 def test_rows_of_the_same_query_add_up(spark, documents):
     rows = [(i, "a " * (i % 4) + "b " * (i % 3) + f"c{i}") for i in range(30)]
     asked = spark.createDataFrame([(1, "a b"), (1, "a c7")], "query_id long, text string")
