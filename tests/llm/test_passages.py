@@ -7,7 +7,7 @@ import random
 import pytest
 from plain_words import ALPHANUMERIC, words_of
 
-from shoplens.llm import decontamination
+from shoplens.llm import decontamination, substrings
 from shoplens.llm.decontamination import remove_items
 from shoplens.llm.substrings import levels, remove_repeats
 
@@ -53,6 +53,16 @@ def test_repeats_leave_rows_without_id_and_copies_of_a_row(documents):
     assert remove_repeats(documents([]), 10).count() == 0
 
 
+def test_a_line_repeated_in_a_text_has_one_row_with_all_its_places(documents):
+    line = [f"w{i}" for i in range(7)]
+    docs = documents([(1, " ".join(line * 30)), (2, " ".join(["own", *line * 20]))])
+    rows = substrings._windows(docs, 20, 20, narrowed=False).collect()
+    assert len({(r.doc_id, r.code) for r in rows}) == len(rows) == 7 + 8
+    places = {doc: sorted(at for r in rows if r.doc_id == doc for at in r[substrings.PLACES]) for doc in (1, 2)}
+    assert places == {1: list(range(191)), 2: list(range(122))}
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs, 20).collect()} == {1: 0, 2: 140}
+
+
 @pytest.mark.parametrize("automaton_words", [100_000, 60])
 def test_benchmark_passages_equal_those_found_word_by_word(spark, documents, monkeypatch, automaton_words):
     monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", automaton_words)
